@@ -23,14 +23,17 @@ def scrub_required(raw: DataFrame) -> DataFrame:
     }).withColumn("parsed_date", strict_date(F.col("data")))
 
 
-def is_valid(parsed_date: Column = F.col("parsed_date"),
-             region: Column = F.col("region")) -> Column:
+def is_valid(parsed_date: Column | None = None, region: Column | None = None) -> Column:
     """The ingest rule on scrubbed fields; never NULL, so it splits rows exactly."""
+    parsed_date = F.col("parsed_date") if parsed_date is None else parsed_date
+    region = F.col("region") if region is None else region
     return (parsed_date.isNotNull() & region.isNotNull() & (region != "")).eqNullSafe(True)
 
 
-def raw_is_valid(data: Column = F.col("data"), region: Column = F.col("region")) -> Column:
+def raw_is_valid(data: Column | None = None, region: Column | None = None) -> Column:
     """The ingest rule applied straight to landed text."""
+    data = F.col("data") if data is None else data
+    region = F.col("region") if region is None else region
     return is_valid(strict_date(scrub_date_text(data)), trim_spaces(region))
 
 

@@ -107,8 +107,17 @@ QUARANTINE_SCHEMA = T.StructType(
 RAW_CSV_SCHEMA = T.StructType(_strings(RAW_COLUMNS))
 
 
+_TYPES = {"STRING": T.StringType(), "DOUBLE": T.DoubleType(), "INT": T.IntegerType(),
+          "BIGINT": T.LongType(), "DATE": T.DateType(), "TIMESTAMP": T.TimestampType()}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat schema from ``name TYPE, name TYPE, ...`` without needing a session."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 _FACT_MEASURES = (
