@@ -26,7 +26,8 @@ def _cols(name: str) -> list[str]:
     return GOLD_SCHEMAS[name].names
 
 
-def _hourly_measures(rain: str = "total_rainfall"):
+def hourly_measures(rain: str = "total_rainfall"):
+    """Aggregates of the hourly summary other than the wind direction."""
     return [
         rounded_mean(F.col("temperature"), 2).alias("avg_temp"),
         F.min("temperature_min").alias("min_temp"),
@@ -45,7 +46,7 @@ def first_direction():
 
 def weather_aggregate(wide: DataFrame) -> DataFrame:
     """Hourly summary per region and state with a representative wind direction."""
-    out = wide.groupBy(*HOUR_GRAIN).agg(*_hourly_measures(),
+    out = wide.groupBy(*HOUR_GRAIN).agg(*hourly_measures(),
                                         first_direction().alias("_direction"))
     return out.withColumn("dominant_direction",
                           double_text(F.round("_direction", 2))).select(*_cols("weather_aggregate"))
@@ -57,7 +58,7 @@ def weather_aggregate_mode_direction(wide: DataFrame) -> DataFrame:
     Direction counts per hour group are aggregated first, so the mode is picked
     from at most one row per distinct direction, never from a collected group.
     """
-    base = wide.groupBy(*HOUR_GRAIN).agg(*_hourly_measures())
+    base = wide.groupBy(*HOUR_GRAIN).agg(*hourly_measures())
     counts = (wide.filter(F.col("wind_direction").isNotNull())
               .groupBy(*HOUR_GRAIN, "wind_direction").agg(F.count(F.lit(1)).alias("_n")))
     mode = counts.groupBy(*HOUR_GRAIN).agg(

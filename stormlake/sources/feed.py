@@ -49,26 +49,34 @@ def landed_rows(weather_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
 
 
 def read_landing_csv(spark: SparkSession, path: str, path_prefix: str | None = None,
-                     stream: bool = False) -> DataFrame:
+                     stream: bool = False, reader=None) -> DataFrame:
     """Raw lines of the CSV files under ``path``, tagged with their file.
 
-    Fields bind by position to the canonical header (the header line itself is
-    skipped), every value stays text, and a short line is padded with NULLs.
+    Fields bind by position to the canonical header (each file's own header
+    line is skipped), every value stays text, an empty field is NULL and a
+    short line is padded with NULLs.  Quoting follows RFC 4180, so a quoted
+    field may hold commas, doubled quotes and carriage returns.
     ``source_file`` is the file's path, made relative by removing
     ``path_prefix`` when given.
     """
-    reader = spark.readStream if stream else spark.read
+    if reader is None:
+        reader = spark.readStream if stream else spark.read
     raw = (reader.schema(RAW_CSV_SCHEMA)
            .option("header", True)
            .option("enforceSchema", True)
            .option("mode", "PERMISSIVE")
+           .option("multiLine", True)
+           .option("escape", '"')
            .option("recursiveFileLookup", True)
+           .option("maxFileAge", "36500d")
            .option("pathGlobFilter", "*.csv")
            .csv(path))
     source = F.col("_metadata.file_path")
     if path_prefix:
-        prefix = path_prefix.rstrip("/") + "/"
-        source = F.when(source.startswith(prefix),
-                        source.substr(F.lit(len(prefix) + 1), F.length(source))
+        # Match on the path alone: file URIs are spelled file:/ or file:/// by
+        # different parts of Spark.
+        marker = path_prefix.split("://")[-1].split(":", 1)[-1].strip("/") + "/"
+        pos = F.instr(source, marker)
+        source = F.when(pos > 0, source.substr(pos + F.lit(len(marker)), F.length(source))
                         ).otherwise(source)
     return raw.select(*RAW_COLUMNS, source.alias("source_file"))
