@@ -173,14 +173,17 @@ def monthly_rainy_dates(wide: DataFrame) -> DataFrame:
     return _monthly(wide, rainy_dates=True)
 
 
+GOLD_BUILDERS = {
+    "weather_aggregate": weather_aggregate,
+    "precipitation_analysis": precipitation_analysis,
+    "extreme_events": extreme_events,
+    "monthly_climate_snapshot": monthly_climate_snapshot,
+    "regional_risk_daily": regional_risk_daily,
+    "extreme_event_yearly": extreme_event_yearly,
+    "weather_monthly": weather_monthly,
+}
+
+
 def gold_tables(wide: DataFrame) -> dict[str, DataFrame]:
     """The seven gold marts of one wide view."""
-    return {
-        "weather_aggregate": weather_aggregate(wide),
-        "precipitation_analysis": precipitation_analysis(wide),
-        "extreme_events": extreme_events(wide),
-        "monthly_climate_snapshot": monthly_climate_snapshot(wide),
-        "regional_risk_daily": regional_risk_daily(wide),
-        "extreme_event_yearly": extreme_event_yearly(wide),
-        "weather_monthly": weather_monthly(wide),
-    }
+    return {name: build(wide) for name, build in GOLD_BUILDERS.items()}

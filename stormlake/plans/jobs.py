@@ -21,7 +21,7 @@ from stormlake.operators.standardize import (
     cast_measures as _cast_measures, classify, rename_to_canonical as _rename,
     standardize, trim_and_lowercase as _trim_lower,
 )
-from stormlake.plans import pipeline
+from stormlake.plans import incremental, pipeline
 from stormlake.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
 from stormlake.session import new_work_dir
 from stormlake.sources.bronze import bronze_layer, read_bronze
@@ -314,3 +314,29 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                        new_work_dir(spark, "gold"))
     return written
 
+
+
+# ---------------------------------------------------------------- incremental
+
+COUNTS = ["table_name", "row_count"]
+
+
+def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver from stored bronze, merge the feed's accepted lines; final rows per table."""
+    root = new_work_dir(spark, "silver-merge")
+    incremental.build_mergeable_silver(spark, stored_bronze(spark, data_dir), root)
+    incremental.merge_silver(spark, ingest_bronze(spark, data_dir), root, load_id="1")
+    return profile.row_counts(incremental.read_mergeable_silver(spark, root))
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold from stored bronze, merge the feed into silver, then refresh
+    only the touched gold groups; final rows per mart."""
+    silver_root = new_work_dir(spark, "silver-merge")
+    gold_root = new_work_dir(spark, "gold-merge")
+    incremental.build_mergeable_silver(spark, stored_bronze(spark, data_dir), silver_root)
+    pipeline.build_gold(spark, silver_root, gold_root)
+    added = incremental.merge_silver(spark, ingest_bronze(spark, data_dir), silver_root,
+                                     load_id="1")
+    counts = incremental.merge_gold(spark, silver_root, gold_root, added)
+    return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")
