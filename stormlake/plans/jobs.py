@@ -22,7 +22,7 @@ from stormlake.operators.standardize import (
     standardize, trim_and_lowercase as _trim_lower,
 )
 from stormlake.plans import incremental, pipeline
-from stormlake.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
+from stormlake.schemas import GOLD_SCHEMAS, QUARANTINE_SCHEMA, SILVER_SCHEMAS
 from stormlake.session import new_work_dir
 from stormlake.sources.bronze import bronze_layer, read_bronze
 from stormlake.sources.feed import landed_rows, read_feed
@@ -93,12 +93,29 @@ def scrub_and_parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_to_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one ingest of the whole feed into a fresh bronze and quarantine."""
+    """Run one ingest of the whole feed into a fresh bronze and quarantine; the counts."""
     root = new_work_dir(spark, "ingest")
     return pipeline.ingest(spark, feed_lines(spark, data_dir), f"{root}/bronze",
                            f"{root}/quarantine")
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> str:
+    root = new_work_dir(spark, "ingest")
+    pipeline.ingest(spark, feed_lines(spark, data_dir), f"{root}/bronze", f"{root}/quarantine")
+    return root
+
+
+def ingest_bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed into a fresh bronze (by region) and quarantine; the bronze rows appended."""
+    return read_bronze(spark, f"{_ingested(spark, data_dir)}/bronze")
+
+
+def ingest_quarantine_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed into a fresh bronze and quarantine; the quarantine rows appended."""
+    root = _ingested(spark, data_dir)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine")
+
+
 # ---------------------------------------------------------------- bronze
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,3 +357,16 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                      load_id="1")
     counts = incremental.merge_gold(spark, silver_root, gold_root, added)
     return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")
+
+
+# ---------------------------------------------------------------- data quality
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted feed lines per region and arrival year, with how late their files landed."""
+    _, files = read_feed(spark, data_dir)
+    return profile.late_arrivals(ingest_bronze(spark, data_dir), files)
+
+
+def sensor_failure_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days of the bronze layer where a measure failed in every reading."""
+    return profile.sensor_failure_days(standardized(spark, data_dir))

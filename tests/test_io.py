@@ -81,3 +81,14 @@ def test_landing_csv_keeps_quoted_commas_and_carriage_returns(spark, scratch):
     assert second["region"] is None and second["hora"] == "02:00"
     accepted = ingest.bronze_rows(raw).collect()
     assert [r["indice"] for r in accepted] == ["7"] and accepted[0]["data"] == "2021-07-01"
+
+
+def test_ingest_jobs_append_and_read_back(spark, data_root):
+    from stormlake.plans import jobs
+    folder = os.path.join(data_root, "sf0.001")
+    appended = jobs.ingest_bronze_layer(spark, folder)
+    assert appended.schema == BRONZE_SCHEMA
+    assert appended.count() == jobs.ingest_bronze(spark, folder).count()
+    quarantined = jobs.ingest_quarantine_layer(spark, folder)
+    assert quarantined.count() == jobs.ingest_quarantine(spark, folder).count()
+    assert quarantined.select("ingestion_timestamp").distinct().count() == 1
