@@ -18,12 +18,12 @@ def _read(name: str) -> str:
     return _SQL.joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_names() -> list[str]:
+def restated_names() -> list[str]:
     """Jobs that have a plain-SQL restatement."""
     names = [p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql")]
     return sorted(n for n in names if n != "layers")
 
 
-def reference_sql(name: str) -> str:
+def restated_sql(name: str) -> str:
     """The complete statement for job ``name``: shared layers, then its query."""
     return "WITH\n" + _read("layers") + "\n" + _read(name)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from stormlake.plans import jobs
-from stormlake.plans.reference_sql import reference_names, reference_sql
+from stormlake.plans.restated_sql import restated_names, restated_sql
 
 TABLES = ["weather_feed", "feed_files", "bronze_readings"]
 
@@ -37,10 +37,10 @@ def folder(request, data_root):
     return path, con
 
 
-@pytest.mark.parametrize("name", reference_names())
+@pytest.mark.parametrize("name", restated_names())
 def test_job_equals_sql(spark, folder, name):
     path, con = folder
     got = getattr(jobs, name)(spark, path)
-    expected = con.sql(reference_sql(name))
+    expected = con.sql(restated_sql(name))
     assert got.columns == expected.columns
     assert _rows(got.collect()) == _rows(expected.fetchall())
