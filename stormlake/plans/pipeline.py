@@ -2,9 +2,10 @@
 
 Each job reads whole layers, writes whole tables and returns what it wrote as
 a small DataFrame of counts.  Cleaned readings are computed once per silver
-build and checkpointed into the cluster's shared checkpoint folder, so the
-five silver writes read them back instead of re-running the dedup shuffle, and
-a lost executor costs a recomputation from that checkpoint, not from bronze.
+build and staged as Parquet in the cluster's shared checkpoint folder, so the
+five silver writes read back only their columns instead of re-running the
+dedup shuffle, and a lost executor costs a re-read of the staged files, not a
+recomputation from bronze.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from stormlake.operators.star import silver_tables, star_join
 from stormlake.schemas import (
     BRONZE_SCHEMA, ERROR_REASON, GOLD_SCHEMAS, SILVER_SCHEMAS,
 )
-from stormlake.session import ensure_checkpoint_dir
+from stormlake.sources.staging import drop_staged, stage
 from stormlake.sources.bronze import append_bronze, append_quarantine
 from stormlake.sources.tables import read_layer, write_layer
 
@@ -62,9 +63,11 @@ def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def build_silver(spark: SparkSession, bronze: DataFrame, silver_root: str) -> dict[str, int]:
     """Standardize and clean bronze once, then replace the five silver tables."""
-    ensure_checkpoint_dir(spark)
-    cleaned = clean(standardize(bronze)).checkpoint(eager=True)
-    return write_layer(silver_tables(cleaned), silver_root, SILVER_SCHEMAS)
+    cleaned, staged = stage(spark, clean(standardize(bronze)), "cleaned")
+    try:
+        return write_layer(silver_tables(cleaned), silver_root, SILVER_SCHEMAS)
+    finally:
+        drop_staged(spark, staged)
 
 
 def bronze_to_silver(spark: SparkSession, bronze: DataFrame, silver_root: str) -> DataFrame:
@@ -82,16 +85,18 @@ def read_star(spark: SparkSession, silver_root: str) -> DataFrame:
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
     """Replace the seven gold marts from stored silver.
 
-    The wide view is checkpointed once with only the columns the marts read,
-    so the seven aggregations do not each repeat the star join.
+    The wide view is staged once with only the columns the marts read, so the
+    seven aggregations do not each repeat the star join.
     """
-    ensure_checkpoint_dir(spark)
     needed = ["fact_key", "date_time_key", "location_key", "region", "state", "date",
               "day", "month", "year", "temperature", "temperature_min", "temperature_max",
               "rainfall_hourly", "wind_speed", "wind_gust", "wind_direction",
               "alert_type", "severity"]
-    wide = read_star(spark, silver_root).select(*needed).checkpoint(eager=True)
-    return write_layer(gold_tables(wide), gold_root, GOLD_SCHEMAS)
+    wide, staged = stage(spark, read_star(spark, silver_root).select(*needed), "wide")
+    try:
+        return write_layer(gold_tables(wide), gold_root, GOLD_SCHEMAS)
+    finally:
+        drop_staged(spark, staged)
 
 
 def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
