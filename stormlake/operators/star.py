@@ -132,19 +132,32 @@ STAR_COLUMNS = (
 )
 
 
+def sized_broadcast(dim: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark a dimension for broadcast when it holds at most ``max_rows`` rows.
+
+    With ``max_rows`` None the choice is left to Spark's size estimate and
+    broadcast threshold.  Counting a stored dimension reads only Parquet footers.
+    """
+    if max_rows is None:
+        return dim
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
+
+
 def star_join(fact: DataFrame, dim_loc: DataFrame, dim_dt: DataFrame,
-              dim_cond: DataFrame, dim_al: DataFrame) -> DataFrame:
+              dim_cond: DataFrame, dim_al: DataFrame,
+              broadcast_max_rows: int | None = None) -> DataFrame:
     """Every fact with its dimension attributes, matched on the surrogate keys.
 
     Left joins keep every fact; a NULL or unmatched key gives NULL attributes.
     The condition and alert dimensions hold at most 27 and 4 rows and are always
-    broadcast.  Location and calendar grow with stations and hours; Spark
-    broadcasts them while their stored size is under the broadcast threshold and
-    falls back to a sort-merge join above it.
+    broadcast.  Location and calendar grow with stations and hours, not with
+    readings: with ``broadcast_max_rows`` they are broadcast when their counted
+    size is at most that many rows, otherwise (and without it) Spark broadcasts
+    them under its size threshold and falls back to a sort-merge join above it.
     """
     out = (fact
-           .join(dim_loc, "location_key", "left")
-           .join(dim_dt, "date_time_key", "left")
+           .join(sized_broadcast(dim_loc, broadcast_max_rows), "location_key", "left")
+           .join(sized_broadcast(dim_dt, broadcast_max_rows), "date_time_key", "left")
            .join(F.broadcast(dim_cond), "condition_key", "left")
            .join(F.broadcast(dim_al), "alert_key", "left"))
     return out.select(*STAR_COLUMNS)

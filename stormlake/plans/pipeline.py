@@ -75,11 +75,17 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, silver_root: str) -
     return _counts(spark, build_silver(spark, bronze, silver_root))
 
 
-def read_star(spark: SparkSession, silver_root: str) -> DataFrame:
+# Largest location or calendar dimension broadcast to every task (about 100 MB of
+# keys and attributes); a larger one is joined by sort-merge instead.
+DIMENSION_BROADCAST_ROWS = 1_000_000
+
+
+def read_star(spark: SparkSession, silver_root: str,
+              broadcast_max_rows: int | None = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """The wide view over stored silver tables."""
     t = read_layer(spark, silver_root, SILVER_SCHEMAS)
     return star_join(t["fact_hourly_observation"], t["dim_location"], t["dim_date_time"],
-                     t["dim_weather_condition"], t["dim_alert"])
+                     t["dim_weather_condition"], t["dim_alert"], broadcast_max_rows)
 
 
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:

@@ -48,3 +48,15 @@ def test_star_join_broadcasts_small_dimensions(spark, folder):
     plan = _plan(pipeline.read_star(spark, root))
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
+
+
+def test_dimensions_over_the_row_bound_are_not_broadcast(spark, folder):
+    root = new_work_dir(spark, "plan-silver-bound")
+    pipeline.build_silver(spark, jobs.bronze(spark, folder), root)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(pipeline.read_star(spark, root, broadcast_max_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("SortMergeJoin") == 2
