@@ -120,3 +120,19 @@ def test_alert_episodes_merge_consecutive_hours(spark):
     eps = sorted((r["start_time"].hour, r["end_time"].hour, r["hours"])
                  for r in alert_episodes(star.wide_view(cleaned)).collect())
     assert eps == [(1, 3, 3), (5, 6, 2)]
+
+
+def test_repeated_and_dotted_columns_are_renamed_without_error(spark):
+    from pyspark.sql import types as T
+    from stormlake.operators.standardize import rename_to_canonical
+    from stormlake.schemas import BRONZE_SCHEMA
+    names = BRONZE_SCHEMA.names + ["region", "extra.col"]
+    row = tuple(f"v{i}" for i in range(len(names)))
+    values = [None if n == "parsed_date" else v for n, v in zip(names, row)]
+    schema = T.StructType([T.StructField(n, T.DateType() if n == "parsed_date" else
+                                         T.StringType()) for n in names])
+    renamed = rename_to_canonical(spark.createDataFrame([tuple(values)], schema))
+    assert renamed.columns[-1] == "extra.col"
+    assert renamed.columns.count("region") == 1
+    assert renamed.first()["region"] == values[names.index("region")]
+    assert renamed.first()["observation_id"] == values[0]
