@@ -71,3 +71,26 @@ def try_read_table(spark: SparkSession, path: str, schema: T.StructType):
         return read_table(spark, path, schema), None
     except AnalysisException as err:
         return None, str(err).splitlines()[0]
+
+
+def declare_layer(spark: SparkSession, database: str, root: str,
+                  schemas: dict[str, T.StructType]) -> list[str]:
+    """Declare a layer once: a catalog database and one Parquet table per declared schema.
+
+    A table folder that does not exist yet is created empty with its declared
+    schema (ZSTD); tables and folders already present are left as they are, so
+    declaring twice changes nothing.  Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, schema in schemas.items():
+        path = f"{root}/{name}"
+        _, missing = try_read_table(spark, path, schema)
+        if missing is not None:
+            (spark.createDataFrame([], schema).write.mode("ignore")
+             .option("compression", "zstd").parquet(path))
+        qualified = f"{database}.{name}"
+        if not spark.catalog.tableExists(qualified):
+            spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
+        names.append(qualified)
+    return names

@@ -92,3 +92,19 @@ def test_ingest_jobs_append_and_read_back(spark, data_root):
     quarantined = jobs.ingest_quarantine_layer(spark, folder)
     assert quarantined.count() == jobs.ingest_quarantine(spark, folder).count()
     assert quarantined.select("ingestion_timestamp").distinct().count() == 1
+
+
+def test_declaring_a_layer_twice_creates_typed_empty_tables_once(spark, scratch):
+    from stormlake.schemas import SILVER_SCHEMAS
+    from stormlake.sources.tables import declare_layer
+    root = os.path.join(scratch, "silver")
+    names = declare_layer(spark, "silver_test", root, SILVER_SCHEMAS)
+    assert names == [f"silver_test.{n}" for n in SILVER_SCHEMAS]
+    fact = SILVER_SCHEMAS["fact_hourly_observation"]
+    assert spark.table("silver_test.fact_hourly_observation").schema == fact
+    assert spark.table("silver_test.dim_alert").count() == 0
+    row = spark.createDataFrame([("k", "heatwave", "high")], SILVER_SCHEMAS["dim_alert"])
+    overwrite_table(row, os.path.join(root, "dim_alert"), SILVER_SCHEMAS["dim_alert"])
+    declare_layer(spark, "silver_test", root, SILVER_SCHEMAS)
+    spark.catalog.refreshTable("silver_test.dim_alert")
+    assert spark.table("silver_test.dim_alert").count() == 1
