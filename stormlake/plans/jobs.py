@@ -127,7 +127,9 @@ def bronze_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.table_profile(stored_bronze(spark, data_dir))
+    """Columns and types of stored bronze, its exact row count, and the read's splits and files."""
+    return profile.table_profile(
+        read_bronze(spark, f"{data_dir}/bronze_readings.parquet", spread_small=False))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,14 @@ from stormlake.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA
 from stormlake.sources.feed import spread
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored bronze row, repeats kept, with the declared schema."""
+def read_bronze(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
+    """Every stored bronze row, repeats kept, with the declared schema.
+
+    ``spread_small=False`` keeps the scan's own splits, for reports about storage.
+    """
     try:
-        return spread(spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_SCHEMA.names))
+        scan = spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_SCHEMA.names)
+        return spread(scan) if spread_small else scan
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], BRONZE_SCHEMA)
