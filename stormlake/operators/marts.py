@@ -3,8 +3,9 @@
 Every mart is one aggregation at its grain; NULL region and state form their
 own group.  Rounded sums and means are computed on exact decimals (see
 ``stormlake.functions.numeric``) so the result does not depend on how Spark
-split the data.  The monthly anomaly subtracts one all-time baseline that is a
-scalar subquery over the same aggregation, total sum over total count.
+split the data.  The monthly anomaly subtracts one all-time baseline, the exact
+total sum over the total count of every row's temperature, evaluated as a
+scalar subquery (never collected by hand, never a mean of monthly means).
 """
 
 from __future__ import annotations
