@@ -148,7 +148,7 @@ def global_temperature_baseline(wide: DataFrame) -> DataFrame:
     return wide.agg(exact_mean(F.col("temperature")).alias("baseline_temp"))
 
 
-def _monthly(wide: DataFrame, rainy_dates: bool) -> DataFrame:
+def _monthly(wide: DataFrame, rainy_dates: bool, baseline=None) -> DataFrame:
     rainy = F.col("rainfall_hourly") > 0
     if rainy_dates:
         rainy_count = F.count_distinct(F.when(rainy, F.col("date")))
@@ -158,15 +158,20 @@ def _monthly(wide: DataFrame, rainy_dates: bool) -> DataFrame:
         rounded_mean(F.col("temperature"), 1).alias("avg_temp_monthly"),
         rounded_sum(F.col("rainfall_hourly"), 1).alias("total_rainfall_monthly"),
         rainy_count.cast("bigint").alias("rainy_days_count"))
-    baseline = global_temperature_baseline(wide).scalar()
+    if baseline is None:
+        baseline = global_temperature_baseline(wide).scalar()
     return monthly.withColumn(
         "temp_anomaly", F.round(F.col("avg_temp_monthly") - baseline, 3)
     ).select(*_cols("monthly_climate_snapshot"))
 
 
-def monthly_climate_snapshot(wide: DataFrame) -> DataFrame:
-    """Monthly mean temperature, rain, rainy station-hours and anomaly per region and state."""
-    return _monthly(wide, rainy_dates=False)
+def monthly_climate_snapshot(wide: DataFrame, baseline=None) -> DataFrame:
+    """Monthly mean temperature, rain, rainy station-hours and anomaly per region and state.
+
+    ``baseline`` (a Column) replaces the all-time mean of ``wide`` when the rows
+    given are only part of the data.
+    """
+    return _monthly(wide, rainy_dates=False, baseline=baseline)
 
 
 def monthly_rainy_dates(wide: DataFrame) -> DataFrame:
