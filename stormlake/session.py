@@ -24,14 +24,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has the configured shared folder to write to."""
-    folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/stormlake/{label}-{uuid.uuid4().hex}"
