@@ -56,9 +56,13 @@ def fingerprint(df: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``_row`` = SHA-256 of the row's values in a fixed JSON encoding.
 
     Streaming dedup keeps only this 64-character key per distinct row in its
-    state instead of the whole row.
+    state instead of the whole row.  Doubles fold -0.0 into 0.0 first, so rows
+    equal for a batch dedup get equal fingerprints.
     """
-    return df.withColumn("_row", F.sha2(F.to_json(F.struct(*columns)), 256))
+    types = dict(df.dtypes)
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if types[c] == "double" else F.col(c)
+              for c in columns]
+    return df.withColumn("_row", F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def cleaned_stream(bronze_lines: DataFrame) -> DataFrame:

@@ -78,3 +78,10 @@ def test_streamed_marts_equal_batch_marts(spark, scratch):
     wide = star.wide_view(clean.clean(standardize(ingest.bronze_rows(raw))))
     assert _bag(spark.read.parquet(ev)) == _bag(marts.extreme_events(wide))
     assert _bag(feed_stream.read_hourly_summary(spark, ch)) == _bag(marts.weather_aggregate(wide))
+
+
+def test_fingerprint_treats_negative_zero_and_nan_like_batch_dedup(spark):
+    df = spark.createDataFrame([(-0.0, float("nan"), "a"), (0.0, float("nan"), "a"),
+                                (1.0, None, "a")], "x double, y double, s string")
+    prints = feed_stream.fingerprint(df, ["x", "y", "s"]).select("_row").distinct().count()
+    assert prints == df.dropDuplicates().count() == 2
