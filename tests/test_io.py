@@ -108,3 +108,15 @@ def test_declaring_a_layer_twice_creates_typed_empty_tables_once(spark, scratch)
     declare_layer(spark, "silver_test", root, SILVER_SCHEMAS)
     spark.catalog.refreshTable("silver_test.dim_alert")
     assert spark.table("silver_test.dim_alert").count() == 1
+
+
+def test_empty_bronze_gives_empty_typed_layers(spark, scratch):
+    from stormlake.schemas import SILVER_SCHEMAS
+    empty = read_bronze(spark, os.path.join(scratch, "no-bronze"))
+    silver, gold = os.path.join(scratch, "silver"), os.path.join(scratch, "gold")
+    assert dict(pipeline.bronze_to_silver(spark, empty, silver).collect()) == \
+        dict.fromkeys(SILVER_SCHEMAS, 0)
+    assert dict(pipeline.silver_to_gold(spark, silver, gold).collect()) == \
+        dict.fromkeys(GOLD_SCHEMAS, 0)
+    for name, schema in GOLD_SCHEMAS.items():
+        assert read_table(spark, os.path.join(gold, name), schema).schema == schema
