@@ -38,6 +38,7 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows stored by earlier loads, read with the declared schema."""
     return read_bronze(spark, f"{data_dir}/bronze_readings.parquet")
 
 
@@ -48,10 +49,12 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze layer standardized: canonical names, trimmed text, numbers, labels."""
     return standardize(bronze(spark, data_dir))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized readings without exact repeats and rows that break the rules."""
     return cleaning.clean(standardized(spark, data_dir))
 
 
@@ -73,21 +76,25 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: landed lines, how many the ingest rule accepts and rejects."""
     feed, _ = read_feed(spark, data_dir)
     return ingesting.reconciliation(feed)
 
 
 def ingest_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: its lines, accepted and rejected."""
     feed, files = read_feed(spark, data_dir)
     return ingesting.file_reconciliation(feed, files)
 
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: whether its header is canonical, has a repeat or mismatches."""
     _, files = read_feed(spark, data_dir)
     return ingesting.header_check(files)
 
 
 def scrub_and_parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed line: scrubbed date and region text and the strictly parsed date."""
     feed, _ = read_feed(spark, data_dir)
     return ingesting.scrubbed_dates(feed)
 
@@ -119,10 +126,12 @@ def ingest_quarantine_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- bronze
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bronze rows as stored, with the declared schema."""
     return stored_bronze(spark, data_dir)
 
 
 def bronze_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze files holding repeated rows, with their repeat counts."""
     return profile.duplicate_files(stored_bronze(spark, data_dir))
 
 
@@ -133,12 +142,14 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows of the three landed tables."""
     feed, files = read_feed(spark, data_dir)
     return profile.row_counts({"weather_feed": feed, "feed_files": files,
                                "bronze_readings": stored_bronze(spark, data_dir)})
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw feed column: NULLs, longest value and estimated distinct values."""
     feed, _ = read_feed(spark, data_dir)
     return profile.column_profile_approx(feed)
 
@@ -146,18 +157,22 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- standardize
 
 def rename_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with canonical column names and the parsed date as date."""
     return _rename(bronze(spark, data_dir))
 
 
 def trim_and_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed bronze rows with spaces trimmed and state, station and region lower-cased."""
     return _trim_lower(_rename(bronze(spark, data_dir)))
 
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed bronze rows with measures, coordinates and elevation as doubles."""
     return _cast_measures(_trim_lower(_rename(bronze(spark, data_dir))))
 
 
 def classify_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings with their condition labels, alert type and severity."""
     labelled = classify(_cast_measures(_trim_lower(_rename(bronze(spark, data_dir)))))
     return labelled.select("observation_id", "source_file", "temperature", "humidity",
                            "wind_speed", "temp_category", "humidity_category", "wind_level",
@@ -165,74 +180,91 @@ def classify_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 33-column standardized readings of the bronze layer."""
     return standardized(spark, data_dir)
 
 
 # ---------------------------------------------------------------- clean
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized readings with exact repeats removed."""
     return cleaning.dedup_exact(standardized(spark, data_dir))
 
 
 def filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized readings that have a date, an hour and a station code."""
     return cleaning.filter_required(standardized(spark, data_dir))
 
 
 def filter_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized readings without a negative value in the five non-negative measures."""
     return cleaning.filter_non_negative(standardized(spark, data_dir))
 
 
 def filter_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized readings with temperature and humidity in their plausible ranges."""
     return cleaning.filter_ranges(standardized(spark, data_dir))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned readings: exact repeats removed, then the three row rules."""
     return cleaned(spark, data_dir)
 
 
 def clean_sentinels_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in cleaning that reads -9999 as missing before the rules."""
     return cleaning.clean_sentinels_as_null(standardized(spark, data_dir))
 
 
 def dedup_by_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in cleaning that keeps one row per reading across files."""
     return cleaning.clean_by_reading(standardized(spark, data_dir))
 
 
 def cross_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours that reach the cleaned readings more than once."""
     return profile.cross_file_repeats(cleaned(spark, data_dir))
 
 
 # ---------------------------------------------------------------- silver
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station dimension of the cleaned readings."""
     return star.dim_location(cleaned(spark, data_dir))
 
 
 def dim_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension of the cleaned readings (northern seasons)."""
     return star.dim_date_time(cleaned(spark, data_dir))
 
 
 def dim_date_time_southern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in calendar dimension with southern-hemisphere seasons."""
     return star.dim_date_time(cleaned(spark, data_dir), southern=True)
 
 
 def dim_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition-label dimension of the cleaned readings."""
     return star.dim_weather_condition(cleaned(spark, data_dir))
 
 
 def dim_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert dimension of the cleaned readings."""
     return star.dim_alert(cleaned(spark, data_dir))
 
 
 def fact_hourly_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact per cleaned reading with its keys, lineage and measures."""
     return star.fact_hourly_observation(cleaned(spark, data_dir))
 
 
 def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three facts in key order."""
     return profile.preview(fact_hourly_observation(spark, data_dir))
 
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned reading's location and calendar keys found by natural-column joins."""
     c = cleaned(spark, data_dir)
     return star.key_lookup(c, star.dim_location(c), star.dim_date_time(c))
 
@@ -255,61 +287,75 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact foreign key: NULL, unresolved and ambiguous rows in stored silver."""
     tables = read_layer(spark, _stored_silver(spark, data_dir), SILVER_SCHEMAS)
     return star.key_integrity(tables["fact_hourly_observation"], tables)
 
 
 def silver_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and row counts of every stored silver table."""
     return profile.layer_profile(spark, _stored_silver(spark, data_dir), SILVER_SCHEMAS)
 
 
 # ---------------------------------------------------------------- gold
 
 def weather_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather summary per region and state."""
     return marts.weather_aggregate(wide(spark, data_dir))
 
 
 def weather_aggregate_mode_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in hourly summary with the most frequent wind direction."""
     return marts.weather_aggregate_mode_direction(wide(spark, data_dir))
 
 
 def precipitation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rain per region and state with drought and flood scores."""
     return marts.precipitation_analysis(wide(spark, data_dir))
 
 
 def extreme_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alerting station-hour as an extreme event."""
     return marts.extreme_events(wide(spark, data_dir))
 
 
 def monthly_climate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly climate per region and state with the anomaly to the all-time mean."""
     return marts.monthly_climate_snapshot(wide(spark, data_dir))
 
 
 def monthly_rainy_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in monthly climate counting rainy calendar dates."""
     return marts.monthly_rainy_dates(wide(spark, data_dir))
 
 
 def weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rain and drought level tagged with month and year."""
     return marts.weather_monthly(wide(spark, data_dir))
 
 
 def weather_monthly_true_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in monthly mean of hourly rain and drought level."""
     return marts.weather_monthly_true_grain(wide(spark, data_dir))
 
 
 def regional_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily alert hours per region, state and alert type, weighted by severity."""
     return marts.regional_risk_daily(wide(spark, data_dir))
 
 
 def extreme_event_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly event count, duration and mean severity per region and state."""
     return marts.extreme_event_yearly(wide(spark, data_dir))
 
 
 def global_temperature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time mean temperature the monthly anomaly subtracts."""
     return marts.global_temperature_baseline(wide(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive alerting hours of one station and alert type merged into runs."""
     return _alert_episodes(wide(spark, data_dir))
 
 
@@ -320,6 +366,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and row counts of every gold mart built from stored silver."""
     silver_root = _stored_silver(spark, data_dir)
     gold_root = new_work_dir(spark, "gold")
     pipeline.build_gold(spark, silver_root, gold_root)
