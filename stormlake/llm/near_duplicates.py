@@ -11,7 +11,7 @@ full sets reaches the threshold.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,17 +35,30 @@ def _permute(positions: np.ndarray, first: int, second: int, spare: np.ndarray)
     np.multiply(positions, np.uint32(second), out=positions)
 
 
+def shifted_values(elements: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function from ``k`` to the value of every element in coordinate ``k``.
+
+    The returned array is overwritten by the next call.
+    """
+    places = elements.astype(np.uint32)
+    shifted, spare = np.empty_like(places), np.empty_like(places)
+    _permute(places, 0x85EBCA6B, 0xC2B2AE35, spare)
+
+    def values(k: int) -> np.ndarray:
+        np.subtract(places, np.uint32(k), out=shifted)
+        _permute(shifted, 0x9E3779B1, 0x27D4EB2F, spare)
+        return shifted
+
+    return values
+
+
 def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     """One row of circulant MinHash coordinates per non-empty set."""
-    elements = np.concatenate(sets).astype(np.uint32)
+    values = shifted_values(np.concatenate(sets))
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    shifted, spare = np.empty_like(elements), np.empty_like(elements)
-    _permute(elements, 0x85EBCA6B, 0xC2B2AE35, spare)
     out = np.empty((coordinates, len(sets)), np.uint32)
     for k in range(coordinates):
-        np.subtract(elements, np.uint32(k), out=shifted)
-        _permute(shifted, 0x9E3779B1, 0x27D4EB2F, spare)
-        np.minimum.reduceat(shifted, starts, out=out[k])
+        np.minimum.reduceat(values(k), starts, out=out[k])
     return out.T
 
 
