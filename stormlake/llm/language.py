@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from stormlake.llm.text import LOWER, PUNCTUATION, SPACES, Texts, text_blocks, word_hashes, words
+from stormlake.llm.text import LOWER, PUNCTUATION, SPACES, Texts, text_blocks, with_id, word_hashes, words
 
 #: Documents per language that the model is fitted on, and the words taken from them.
 SAMPLE_PER_LANGUAGE = 400
@@ -268,6 +268,5 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                              pa.map_(pa.string(), pa.float64())),
                 ], [id_col, "lang_pred", "score", "shares"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).cast("string")) \
-        .mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double, shares map<string,double>")
+        .mapInArrow(run, with_id(docs, id_col, "lang_pred string, score double, shares map<string,double>"))

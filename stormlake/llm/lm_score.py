@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stormlake.llm.text import PUNCTUATION, SPACES, Texts, text_blocks, word_hashes, words
+from stormlake.llm.text import PUNCTUATION, SPACES, Texts, text_blocks, with_id, word_hashes, words
 from stormlake.sources.staging import stage
 
 #: Words and bigrams that make up at least this share of all tokens have a place of their
@@ -140,7 +140,6 @@ def score(docs: DataFrame, in_target: Column, id_col: str = "doc_id", text_col:
                     *(pa.array(x, pa.float64(), mask=empty) for x in (*means, means[0] - means[1]))],
                     ["id", "n_tokens", "target_loss", "background_loss", "difference"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     return rows.select("id", "text").mapInArrow(
-        run, f"id {kind}, n_tokens long, target_loss double, background_loss double, difference double") \
+        run, with_id(rows, "id", "n_tokens long, target_loss double, background_loss double, difference double")) \
         .withColumnRenamed("id", id_col)

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from stormlake.llm.text import with_id
+
 KINDS = ("email", "ip", "card", "phone")
 #: Documents with digits or an ``@`` that the field is fitted on.
 SAMPLE_DOCUMENTS = 2_000
@@ -243,7 +245,6 @@ def find_personal_data(docs: DataFrame, model: SkipChainField, id_col: str = "do
                     part.column(0), pa.array([listed(a) for a, _ in found], kind),
                     pa.array([listed(b) for _, b in found], kind)], [id_col, "matches", "spans"])
 
-    id_kind = docs.schema[id_col].dataType.simpleString()
     span = "array<struct<kind:string,start:long,end:long>>"
     return docs.select(id_col, F.col(text_col).cast("string")) \
-        .mapInArrow(run, f"`{id_col}` {id_kind}, matches {span}, spans {span}")
+        .mapInArrow(run, with_id(docs, id_col, f"matches {span}, spans {span}"))

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 #: Bytes that separate words: space and the five ASCII control spaces.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -135,3 +137,8 @@ def shingle_sets(texts: Texts, length: int = 5, separators: bytes = SPACES) -> l
     starts, ends, first_word = words(texts, separators)
     hashes, first = shingle_hashes(word_hashes(texts, starts, ends), first_word, length)
     return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+
+
+def with_id(docs: DataFrame, id_col: str, fields: str) -> StructType:
+    """A result schema: the id column as it is in ``docs``, then ``fields`` in DDL."""
+    return StructType([StructField(id_col, docs.schema[id_col].dataType), *StructType.fromDDL(fields)])
