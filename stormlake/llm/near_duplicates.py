@@ -25,6 +25,9 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 #: 60 bands of 6 coordinates miss a pair at the threshold once in a hundred thousand.
 BANDS, BAND_ROWS = 60, 6
+#: Coordinates of which one bit is kept, 64 to a word, and the most differing bits of a
+#: candidate pair: 4.5 standard deviations above what a pair at the threshold has.
+BIT_WORDS, MAX_DIFFERENT_BITS = 24, 250
 
 
 def _permute(positions: np.ndarray, first: int, second: int, spare: np.ndarray) -> None:
@@ -97,19 +100,25 @@ def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", band
 
 
 def _full_sets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)`` with every distinct shingle of the text."""
+    """``(doc_id, shingles, bits)``: every distinct shingle of the text, and a short signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_blocks(batch.column(1)):
                 sets = shingle_sets(texts, SHINGLE_WORDS)
                 bounds = np.cumsum([0, *map(len, sets)])
+                full = np.flatnonzero(np.diff(bounds))
+                bits = np.zeros((len(sets), BIT_WORDS * 8), np.uint8)
+                if len(full):
+                    bits[full] = np.packbits((signatures([sets[i] for i in full], BIT_WORDS * 64) & 1).astype(bool), axis=1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sets)),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                              pa.array(np.concatenate(sets).view(np.int64))),
-                ], ["doc_id", "shingles"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BIT_WORDS, pa.int32()),
+                                             pa.array(bits.view(np.int64).ravel())),
+                ], ["doc_id", "shingles", "bits"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<long>")
+    return docs.mapInArrow(run, "doc_id long, shingles array<long>, bits array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,11 +146,16 @@ def _pivots_apart(placed: DataFrame) -> DataFrame:
 
 
 def _members_apart(placed: DataFrame) -> DataFrame:
-    """Members outside their pivot's component, with all others of the bucket in another one."""
+    """Members outside their pivot's component, with those of the bucket in another one.
+
+    Pairs whose short signatures show that they are too different do not leave the join.
+    """
     outside = placed.where("component != main") \
-        .select("band", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
-    others = placed.select("band", F.col("doc_id").alias("y"), F.col("component").alias("of_y"), "main", "pivot")
+        .select("band", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("bits").alias("bits_x"))
+    others = placed.select("band", F.col("doc_id").alias("y"), F.col("component").alias("of_y"), "main", "pivot", "bits")
+    different = sum(F.bit_count(F.col("bits_x")[k].bitwiseXOR(F.col("bits")[k])) for k in range(BIT_WORDS))
     return outside.join(others, "band").where("of_x != of_y and y != pivot and (of_y = main or x < y)") \
+        .where(different <= MAX_DIFFERENT_BITS) \
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -171,6 +185,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     buckets, _ = stage(spark, members.join(crowded.drop("n"), "band"), "buckets")
 
     sets, _ = stage(spark, _full_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id")), "shingles")
+    buckets = buckets.join(sets.select("doc_id", "bits"), "doc_id")
     nearest = buckets.groupBy(F.col("doc_id").alias("b")).agg(F.min("pivot").alias("a")).where("a < b")
     links, _ = stage(spark, _verified(nearest, sets, threshold_percent), "similar")
     for candidates in (_pivots_apart, _members_apart):
