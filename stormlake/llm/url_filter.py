@@ -50,16 +50,17 @@ def _address(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
-def _ngrams(text: Column, mark: str) -> list[Column]:
+def _ngrams(text: Column, n: int, mark: str) -> Column:
     """The text's n-grams, marked so that those of host and path differ."""
     framed = F.concat(F.lit("^"), text, F.lit("$"))
-    return [F.transform(F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1))),
-                        lambda i, n=n: F.concat(F.lit(mark), F.substring(framed, i, F.lit(n)))) for n in NGRAMS]
+    starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(framed, i, F.lit(n))))
 
 
 def _features(urls: DataFrame) -> DataFrame:
     """Adds ``_features``; needs ``host`` and ``path``."""
-    grams = F.concat(*_ngrams(F.col("host"), "h "), *_ngrams(F.regexp_replace("path", "[0-9]+", "0"), "p "))
+    path = F.regexp_replace("path", "[0-9]+", "0")
+    grams = F.concat(*(_ngrams(text, n, mark) for text, mark in ((F.col("host"), "h "), (path, "p ")) for n in NGRAMS))
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_ngrams", outputCol="_features") \
         .transform(urls.withColumn("_ngrams", grams)).drop("_ngrams")
 
