@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.operators import clean as cleaning
 from stormlake.operators import ingest as ingesting
-from stormlake.operators import marts, profile, star
+from stormlake.operators import coverage, marts, profile, star
 from stormlake.operators.episodes import alert_episodes as _alert_episodes
 from stormlake.operators.standardize import (
     cast_measures as _cast_measures, classify, rename_to_canonical as _rename,
@@ -138,7 +138,7 @@ def bronze_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of stored bronze, its exact row count, and the read's splits and files."""
     return profile.table_profile(
-        read_bronze(spark, f"{data_dir}/bronze_readings.parquet", spread_small=False))
+        read_bronze(spark, f"{data_dir}/bronze_readings.parquet"))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,8 +412,18 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed lines per region and arrival year, with how late their files landed."""
-    _, files = read_feed(spark, data_dir)
-    return profile.late_arrivals(ingest_bronze(spark, data_dir), files)
+    feed, files = read_feed(spark, data_dir)
+    return profile.late_arrivals(ingesting.scrub_required(feed).where(ingesting.is_valid()), files)
+
+
+def station_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month, hours without a clean reading between its first and last one."""
+    return coverage.station_hour_gaps(cleaned(spark, data_dir))
+
+
+def swapped_header_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of files with a mismatched header get through to the clean readings."""
+    return coverage.swapped_header_impact(*read_feed(spark, data_dir))
 
 
 def sensor_failure_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,22 +16,9 @@ from pyspark.sql import functions as F
 from stormlake.schemas import RAW_COLUMNS, RAW_CSV_SCHEMA
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A large table arrives in many splits and is returned unchanged; a table
-    stored as a few big row groups would otherwise run every row-level step
-    before the first shuffle on one or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landed-rows table and the delivered-files table of a data folder."""
-    feed = spread(spark.read.parquet(f"{data_dir}/weather_feed.parquet"))
+    feed = spark.read.parquet(f"{data_dir}/weather_feed.parquet")
     files = spark.read.parquet(f"{data_dir}/feed_files.parquet")
     return feed, files
 
@@ -71,7 +58,8 @@ def read_landing_csv(spark: SparkSession, path: str, path_prefix: str | None = N
            .option("maxFileAge", "36500d")
            .option("pathGlobFilter", "*.csv")
            .csv(path))
-    source = F.col("_metadata.file_path")
+    # Spark reports the path percent-encoded, with a plus sign left as it is.
+    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if path_prefix:
         # Match on the path alone: file URIs are spelled file:/ or file:/// by
         # different parts of Spark.
