@@ -99,8 +99,8 @@ def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", band
         .mapInArrow(run, "doc_id long, n_shingles long, set_hash binary, bands array<long>")
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, shingles, bits)``: every distinct shingle of the text, and a short signature."""
+def _full_sets(docs: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(doc_id, shingles, bits, bands)``: every distinct shingle, a short signature and the bands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_blocks(batch.column(1)):
@@ -110,15 +110,20 @@ def _full_sets(docs: DataFrame) -> DataFrame:
                 bits = np.zeros((len(sets), BIT_WORDS * 8), np.uint8)
                 if len(full):
                     bits[full] = np.packbits((signatures([sets[i] for i in full], BIT_WORDS * 64) & 1).astype(bool), axis=1)
+                buckets = np.zeros((len(sets), bands), np.int64)
+                if len(full):
+                    buckets[full] = _bands([sets[i] for i in full], bands, rows)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sets)),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                              pa.array(np.concatenate(sets).view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BIT_WORDS, pa.int32()),
                                              pa.array(bits.view(np.int64).ravel())),
-                ], ["doc_id", "shingles", "bits"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * bands, pa.int32()),
+                                             pa.array(buckets.ravel())),
+                ], ["doc_id", "shingles", "bits", "bands"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<long>, bits array<long>")
+    return docs.mapInArrow(run, "doc_id long, shingles array<long>, bits array<long>, bands array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,17 +150,21 @@ def _pivots_apart(placed: DataFrame) -> DataFrame:
         .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def _members_apart(placed: DataFrame) -> DataFrame:
+def _members_apart(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Members outside their pivot's component, with those of the bucket in another one.
 
-    Pairs whose short signatures show that they are too different do not leave the join.
+    A pair leaves the join only from the first bucket that it shares, and only
+    if the short signatures do not show that the two are too different.
     """
-    outside = placed.where("component != main") \
-        .select("band", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("bits").alias("bits_x"))
-    others = placed.select("band", F.col("doc_id").alias("y"), F.col("component").alias("of_y"), "main", "pivot", "bits")
-    different = sum(F.bit_count(F.col("bits_x")[k].bitwiseXOR(F.col("bits")[k])) for k in range(BIT_WORDS))
+    outside = placed.where("component != main").select("band", "doc_id", F.col("component").alias("of_x"))
+    others = placed.join(outside.select("band").distinct(), "band", "left_semi") \
+        .select("band", "doc_id", F.col("component").alias("of_y"), "main", "pivot")
+    outside, others = (
+        side.join(sets.select("doc_id", F.col("bits").alias(f"bits_{name}"), F.col("bands").alias(f"bands_{name}")), "doc_id")
+        .withColumnRenamed("doc_id", name) for side, name in ((outside, "x"), (others, "y")))
+    different = sum(F.bit_count(F.col("bits_x")[k].bitwiseXOR(F.col("bits_y")[k])) for k in range(BIT_WORDS))
     return outside.join(others, "band").where("of_x != of_y and y != pivot and (of_y = main or x < y)") \
-        .where(different <= MAX_DIFFERENT_BITS) \
+        .where((different <= MAX_DIFFERENT_BITS) & (F.array_intersect("bands_x", "bands_y")[0] == F.col("band"))) \
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -184,11 +193,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     crowded = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     buckets, _ = stage(spark, members.join(crowded.drop("n"), "band"), "buckets")
 
-    sets, _ = stage(spark, _full_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id")), "shingles")
-    buckets = buckets.join(sets.select("doc_id", "bits"), "doc_id")
+    sets, _ = stage(spark, _full_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id"), bands, rows), "shingles")
     nearest = buckets.groupBy(F.col("doc_id").alias("b")).agg(F.min("pivot").alias("a")).where("a < b")
     links, _ = stage(spark, _verified(nearest, sets, threshold_percent), "similar")
-    for candidates in (_pivots_apart, _members_apart):
+    for candidates in (_pivots_apart, lambda placed: _members_apart(placed, sets)):
         groups, _ = connected_components(spark, links)
         more, _ = stage(spark, _verified(candidates(_placed(buckets, groups)), sets, threshold_percent), "similar")
         links = links.unionByName(more)
