@@ -375,7 +375,7 @@ def gold_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile bronze, rebuild silver, profile silver, rebuild gold; tables written."""
-    written, _ = pipeline.full_refresh(spark, bronze(spark, data_dir),
+    written, _ = pipeline.full_refresh(spark, stored_bronze(spark, data_dir), bronze(spark, data_dir),
                                        new_work_dir(spark, "silver"),
                                        new_work_dir(spark, "gold"))
     return written

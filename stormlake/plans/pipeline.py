@@ -110,14 +110,16 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str) -> Dat
     return _counts(spark, build_gold(spark, silver_root, gold_root))
 
 
-def full_refresh(spark: SparkSession, bronze: DataFrame, silver_root: str,
+def full_refresh(spark: SparkSession, stored: DataFrame, bronze: DataFrame, silver_root: str,
                  gold_root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Profile bronze, rebuild silver, profile silver, rebuild gold, in that order.
 
+    ``stored`` is the scan of the stored layer, which the profile describes;
+    ``bronze`` has all rows to build from, those ingested today included.
     A failing stage raises and later stages never start.  Returns the tables
     written per layer and the two profiles.
     """
-    bronze_report = table_profile(bronze)
+    bronze_report = table_profile(stored)
     bronze_report.collect()
     silver_counts = build_silver(spark, bronze, silver_root)
     silver_report = layer_profile(spark, silver_root, SILVER_SCHEMAS)
