@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from stormlake.llm.near_duplicates import SHINGLE_WORDS, shifted_values, signatures
-from stormlake.llm.text import PUNCTUATION, SPACES, shingle_hashes, text_blocks, word_hashes, words
+from stormlake.llm.text import PUNCTUATION, SPACES, Texts, fold_case, shingle_hashes, text_blocks, word_hashes, words
 
 THRESHOLD_PERCENT = 75
 #: A contained item shares each coordinate with its window with a chance of 0.17 or more:
@@ -34,6 +34,7 @@ SEPARATORS = bytes(sorted({*SPACES, *PUNCTUATION}))
 def _shingles(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per block of texts its first row, the shingles in text order, and each text's first one."""
     for first, texts in text_blocks(column):
+        texts = Texts(fold_case(texts.data), texts.bounds)
         starts, ends, first_word = words(texts, SEPARATORS)
         counts = np.diff(first_word)
         hashes, bounds = shingle_hashes(word_hashes(texts, starts, ends), first_word, SHINGLE_WORDS)
@@ -108,7 +109,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                threshold_percent: int = THRESHOLD_PERCENT, items_per_scan: int = ITEMS_PER_SCAN) -> DataFrame:
     """``(doc_id, item_id, containment)`` for every document that holds a benchmark item.
 
-    Words are runs of letters and digits without regard to A-Z case, and an item
+    Words are runs of letters and digits in any case (A-Z and the accented capitals
+    of Latin-1), and an item
     counts as held if the document contains three quarters of its five-word
     shingles.  Items of fewer than five words occur by chance and are not
     searched for; null and empty texts match nothing.  A repeated document or

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from stormlake.llm.text import LOWER, PUNCTUATION, SPACES, Texts, text_blocks, with_id, word_hashes, words
+from stormlake.llm.text import LOWER, PUNCTUATION, SPACES, Texts, fold_case, text_blocks, with_id, word_hashes, words
 
 #: Documents per language that the model is fitted on, and the words taken from them.
 SAMPLE_PER_LANGUAGE = 400
@@ -31,15 +31,6 @@ SEPARATORS = bytes(sorted({*SPACES, *PUNCTUATION, *b"0123456789"}))
 _U = np.uint64
 
 
-def _folded(data: np.ndarray) -> np.ndarray:
-    """The bytes with A-Z and the accented capitals of Latin-1 in lower case."""
-    data = LOWER[data]
-    accented = np.zeros(len(data), bool)
-    accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
-    data[accented] += 0x20
-    return data
-
-
 def word_features(texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) \
         -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of the given words, and the first feature of each.
@@ -77,7 +68,7 @@ def word_features(texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np
 
 def _read(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts in lower case; start, end and hash of each word; the first word of each text."""
-    texts = Texts(_folded(texts.data), texts.bounds)
+    texts = Texts(fold_case(texts.data), texts.bounds)
     starts, ends, first_word = words(texts, SEPARATORS)
     return texts, starts, ends, word_hashes(texts, starts, ends), first_word
 

@@ -51,6 +51,15 @@ def _lower_table() -> np.ndarray:
 LOWER = _lower_table()
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z and the accented capitals of Latin-1 in lower case."""
+    data = LOWER[data]
+    accented = np.zeros(len(data), bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    data[accented] += 0x20
+    return data
+
+
 class Texts:
     """Some documents' bytes, one after the other; ``bounds`` has one offset more than rows."""
 
