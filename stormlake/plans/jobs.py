@@ -21,12 +21,13 @@ from stormlake.operators.standardize import (
     cast_measures as _cast_measures, classify, rename_to_canonical as _rename,
     standardize, trim_and_lowercase as _trim_lower,
 )
-from stormlake.plans import incremental, pipeline
+from stormlake.plans import deliveries, incremental, pipeline
 from stormlake.schemas import GOLD_SCHEMAS, QUARANTINE_SCHEMA, SILVER_SCHEMAS
 from stormlake.session import new_work_dir
 from stormlake.sources.bronze import bronze_layer, read_bronze
 from stormlake.sources.feed import landed_rows, read_feed
 from stormlake.sources.tables import read_layer
+from stormlake.streaming import feed_stream
 
 
 # ---------------------------------------------------------------- inputs
@@ -123,6 +124,38 @@ def ingest_quarantine_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine")
 
 
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered files whose path is not yet in bronze; the rows appended."""
+    feed, files = read_feed(spark, data_dir)
+    root = new_work_dir(spark, "incremental-ingest")
+    deliveries.ingest_deliveries(spark, feed, files, root,
+                                 known_files=stored_bronze(spark, data_dir))
+    return deliveries.read_ingested(spark, root)
+
+
+# ---------------------------------------------------------------- streams
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, files = read_feed(spark, data_dir)
+    return feed_stream.stored_feed_stream(spark, f"{data_dir}/weather_feed.parquet", files)
+
+
+def streaming_extreme_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme events of the feed alone, emitted by a stream that drains it."""
+    root = new_work_dir(spark, "stream-events")
+    feed_stream.stream_extreme_events(_feed_stream(spark, data_dir), f"{root}/events",
+                                      f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/events")
+
+
+def streaming_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly summary of the feed alone, kept current by a stream that drains it."""
+    root = new_work_dir(spark, "stream-summary")
+    feed_stream.stream_hourly_summary(_feed_stream(spark, data_dir), f"{root}/changes",
+                                      f"{root}/_checkpoint")
+    return feed_stream.read_hourly_summary(spark, f"{root}/changes")
+
+
 # ---------------------------------------------------------------- bronze
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,5 +25,10 @@ def restated_names() -> list[str]:
 
 
 def restated_sql(name: str) -> str:
-    """The complete statement for job ``name``: shared layers, then its query."""
-    return "WITH\n" + _read("layers") + "\n" + _read(name)
+    """The complete statement for job ``name``: shared layers, then its query.
+
+    Streaming jobs see the feed alone, so for them the stored bronze is empty.
+    """
+    stored = ("bronze_readings AS (SELECT * FROM main.bronze_readings WHERE false),\n"
+              if name.startswith("streaming_") else "")
+    return "WITH\n" + stored + _read("layers") + "\n" + _read(name)

@@ -8,20 +8,15 @@ gives zero rows instead of an error.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA
+from stormlake.sources.tables import read_or_empty
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Every stored bronze row, repeats kept, with the declared schema."""
-    try:
-        return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_SCHEMA.names)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], BRONZE_SCHEMA)
-        raise
+    return read_or_empty(spark, path, BRONZE_SCHEMA)
 
 
 def bronze_layer(stored: DataFrame, ingested: DataFrame | None = None) -> DataFrame:

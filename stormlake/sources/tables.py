@@ -49,6 +49,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a declared table; an absent one has no rows."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def write_layer(frames: dict[str, DataFrame], root: str,
                 schemas: dict[str, T.StructType]) -> dict[str, int]:
     """Overwrite each named table below ``root``; returns rows written per table."""

@@ -5,11 +5,13 @@ import math
 import os
 from collections import Counter
 
+from pyspark.sql import types as T
+
 from golden import feed_row
 from stormlake.operators import clean, ingest, marts, star
 from stormlake.operators.standardize import standardize
 from stormlake.schemas import BRONZE_SCHEMA, RAW_COLUMNS
-from stormlake.sources.feed import read_landing_csv
+from stormlake.sources.feed import landed_rows, read_landing_csv
 from stormlake.streaming import feed_stream
 
 
@@ -44,9 +46,9 @@ def test_ingest_new_files_once_each_and_skips_known(spark, scratch):
     known = spark.createDataFrame([("s/A801/b.csv",)], "source_file string")
 
     def run():
-        feed_stream.ingest_new_files(spark, landing, out("bronze"), out("quarantine"),
-                                     out("ckpt"), known_files=known, path_prefix=landing,
-                                     max_files_per_trigger=1)
+        lines = feed_stream.landed_stream(spark, landing, landing, max_files_per_trigger=1)
+        feed_stream.ingest_new_files(lines, out("bronze"), out("quarantine"),
+                                     out("ckpt"), known_files=known)
         return (spark.read.schema(BRONZE_SCHEMA).parquet(out("bronze")),
                 spark.read.parquet(out("quarantine")))
 
@@ -67,19 +69,44 @@ def test_streamed_marts_equal_batch_marts(spark, scratch):
              "s/A801/b.csv": [_line(1, "2021-07-01", "01:00", "41"),
                               _line(3, "2021-07-01", "01:00", "25")],
              "s/A801/resent.csv": [_line(2, "2021-07-01", "02:00", "39")]}
-    for n, (path, lines) in enumerate(files.items()):
-        _land(landing, path, lines, 1_600_000_000 + n)
+    for n, (path, readings) in enumerate(files.items()):
+        _land(landing, path, readings, 1_600_000_000 + n)
     ev, ch = os.path.join(scratch, "events"), os.path.join(scratch, "changes")
-    feed_stream.stream_extreme_events(spark, landing, ev, os.path.join(scratch, "c1"),
-                                      path_prefix=landing, max_files_per_trigger=1)
-    feed_stream.stream_hourly_summary(spark, landing, ch, os.path.join(scratch, "c2"),
-                                      path_prefix=landing, max_files_per_trigger=1)
+    lines = feed_stream.landed_stream(spark, landing, landing, max_files_per_trigger=1)
+    feed_stream.stream_extreme_events(lines, ev, os.path.join(scratch, "c1"))
+    feed_stream.stream_hourly_summary(lines, ch, os.path.join(scratch, "c2"))
     raw = read_landing_csv(spark, landing, path_prefix=landing)
     wide = star.wide_view(clean.clean(standardize(ingest.bronze_rows(raw))))
     assert _bag(spark.read.parquet(ev)) == _bag(marts.extreme_events(wide))
     assert _bag(feed_stream.read_hourly_summary(spark, ch)) == _bag(marts.weather_aggregate(wide))
 
 
+def test_stored_feed_streams_equal_batch_after_each_append(spark, scratch):
+    """Empty text is kept, a path delivered twice counts twice, late files are added."""
+    schema = T.StructType([T.StructField("file_id", T.LongType()),
+                           *[T.StructField(c, T.StringType()) for c in RAW_COLUMNS]])
+    files = spark.createDataFrame([(1, "s/a.csv"), (2, "s/a.csv"), (3, "late.csv")],
+                                  "file_id long, file_path string")
+    feed = os.path.join(scratch, "feed")
+    ev, ch = os.path.join(scratch, "events"), os.path.join(scratch, "changes")
+    deliveries = [[(1, *_line(1, "2021-07-01", "", "41")[1:]),
+                   (2, *_line(1, "2021-07-01", "", "41")[1:]),
+                   (2, *_line(2, "2021-07-01", "02:00", "42")[1:])],
+                  [(3, *_line(3, "2003-07-01", "02:00", "43")[1:]),
+                   (3, *_line(5, "2021-07-01", "02:00", "40")[1:])]]
+    for lines in deliveries:
+        spark.createDataFrame(lines, schema).write.mode("append").parquet(feed)
+        for _ in range(2):  # the second run finds nothing new
+            stream = feed_stream.stored_feed_stream(spark, feed, files, max_files_per_trigger=2)
+            feed_stream.stream_extreme_events(stream, ev, os.path.join(scratch, "c1"))
+            feed_stream.stream_hourly_summary(stream, ch, os.path.join(scratch, "c2"))
+        wide = star.wide_view(clean.clean(standardize(
+            ingest.bronze_rows(landed_rows(spark.read.parquet(feed), files)))))
+        assert _bag(spark.read.parquet(ev)) == _bag(marts.extreme_events(wide))
+        assert _bag(feed_stream.read_hourly_summary(spark, ch)) == _bag(marts.weather_aggregate(wide))
+    assert spark.read.parquet(ev).count() >= 3
+
+
 def test_fingerprint_treats_negative_zero_and_nan_like_batch_dedup(spark):
     df = spark.createDataFrame([(-0.0, float("nan"), "a"), (0.0, float("nan"), "a"),
                                 (1.0, None, "a")], "x double, y double, s string")
