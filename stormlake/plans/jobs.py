@@ -26,6 +26,7 @@ from stormlake.schemas import GOLD_SCHEMAS, QUARANTINE_SCHEMA, SILVER_SCHEMAS
 from stormlake.session import new_work_dir
 from stormlake.sources.bronze import bronze_layer, read_bronze
 from stormlake.sources.feed import landed_rows, read_feed
+from stormlake.sources.staging import stage
 from stormlake.sources.tables import read_layer
 from stormlake.streaming import feed_stream
 
@@ -109,7 +110,9 @@ def ingest_to_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> str:
     root = new_work_dir(spark, "ingest")
-    pipeline.ingest(spark, feed_lines(spark, data_dir), f"{root}/bronze", f"{root}/quarantine")
+    counts = pipeline.ingest(spark, feed_lines(spark, data_dir), f"{root}/bronze",
+                             f"{root}/quarantine")
+    counts.write.parquet(f"{root}/counts")
     return root
 
 
@@ -256,7 +259,9 @@ def dedup_by_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-hours that reach the cleaned readings more than once."""
-    return profile.cross_file_repeats(cleaned(spark, data_dir))
+    readings, _ = stage(spark, cleaned(spark, data_dir).select(
+        "station_code", "date", "hour", "source_file", "observation_id"), "cleaned")
+    return profile.cross_file_repeats(readings)
 
 
 # ---------------------------------------------------------------- silver
@@ -298,7 +303,9 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned reading's location and calendar keys found by natural-column joins."""
-    c = cleaned(spark, data_dir)
+    c, _ = stage(spark, cleaned(spark, data_dir).select(
+        "observation_id", "source_file", *dict.fromkeys(star.LOCATION_COLUMNS + star.CALENDAR_COLUMNS)),
+        "cleaned")
     return star.key_lookup(c, star.dim_location(c), star.dim_date_time(c))
 
 
@@ -430,11 +437,11 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold from stored bronze, merge the feed into silver, then refresh
-    only the touched gold groups; final rows per mart."""
+    only the touched years of gold; final rows per mart."""
     silver_root = new_work_dir(spark, "silver-merge")
     gold_root = new_work_dir(spark, "gold-merge")
     incremental.build_mergeable_silver(spark, stored_bronze(spark, data_dir), silver_root)
-    pipeline.build_gold(spark, silver_root, gold_root)
+    incremental.merge_gold(spark, silver_root, gold_root)
     added = incremental.merge_silver(spark, ingest_bronze(spark, data_dir), silver_root,
                                      load_id="1")
     counts = incremental.merge_gold(spark, silver_root, gold_root, added)

@@ -80,6 +80,13 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, silver_root: str) -
 DIMENSION_BROADCAST_ROWS = 1_000_000
 
 
+# The columns of the wide view that the gold marts read.
+MART_INPUTS = ["fact_key", "date_time_key", "location_key", "region", "state", "date",
+               "day", "month", "year", "temperature", "temperature_min", "temperature_max",
+               "rainfall_hourly", "wind_speed", "wind_gust", "wind_direction",
+               "alert_type", "severity"]
+
+
 def read_star(spark: SparkSession, silver_root: str,
               broadcast_max_rows: int | None = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """The wide view over stored silver tables."""
@@ -94,11 +101,7 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> dict[st
     The wide view is staged once with only the columns the marts read, so the
     seven aggregations do not each repeat the star join.
     """
-    needed = ["fact_key", "date_time_key", "location_key", "region", "state", "date",
-              "day", "month", "year", "temperature", "temperature_min", "temperature_max",
-              "rainfall_hourly", "wind_speed", "wind_gust", "wind_direction",
-              "alert_type", "severity"]
-    wide, staged = stage(spark, read_star(spark, silver_root).select(*needed), "wide")
+    wide, staged = stage(spark, read_star(spark, silver_root).select(*MART_INPUTS), "wide")
     try:
         return write_layer(gold_tables(wide), gold_root, GOLD_SCHEMAS)
     finally:
