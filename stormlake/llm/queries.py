@@ -9,8 +9,8 @@ from stormlake.llm.decontaminate import find_leaks
 from stormlake.llm.near_duplicates import near_duplicates
 from stormlake.llm.vector_duplicates import vector_duplicates
 
-#: Labelled documents that the target language model is counted on at most, chosen by hash.
-TRUSTED_DOCUMENTS = 50_000
+#: Up to so many trusted ids (8 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -86,7 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score documents by how much more they resemble trusted documents than the whole corpus."""
-    trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(True))
-    docs = _table(spark, data_dir, "documents").join(F.broadcast(trusted), "doc_id", "left")
+    trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    small = trusted.count() <= BROADCAST_IDS
+    trusted = trusted.withColumn("trusted", F.lit(True))
+    docs = _table(spark, data_dir, "documents").join(F.broadcast(trusted) if small else trusted, "doc_id", "left")
     return lm_score.score(docs, F.col("trusted"))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from stormlake.llm import language, lm_score, pii, url_filter
+from stormlake.llm import language, lm_score, pii, queries, url_filter
 
 NORTH, SOUTH = ("ka", "to", "mik", "ren", "söl"), ("ba", "lu", "gé", "dor", "zi")
 
@@ -38,6 +38,14 @@ def test_scores_tell_documents_like_the_target_from_others(spark, prose):
     assert lm_score.score(docs.limit(0), F.col("trusted")).count() == 0
 
 
+def test_every_trusted_document_counts_for_the_target(spark, scratch):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id % 97, ' v', id % 89) as text")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality", "0 as toxic").write.parquet(f"{scratch}/labels.parquet")
+    scores = queries.language_model_scores(spark, scratch)
+    assert scores.where("difference = 0").count() == 60_000
+
+
 #: Invented contact data.
 CONTACTS = "Call +49 170 1234567, write to ann.lee@example.com, host 10.0.0.7 or pay 4111 1111 1111 1111."
 
