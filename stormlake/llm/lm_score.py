@@ -1,112 +1,101 @@
 """Score documents by the cross-entropy difference of two matched n-gram models.
 
 A target model is counted on trusted documents and a background model on all of
-them.  Both are interpolated bigram models over one vocabulary with the same
-smoothing and the same kept bigrams, so a token's two losses differ only by what
+them.  Both are interpolated bigram models over every word and bigram of the
+documents with the same smoothing, so a token's two losses differ only by what
 the documents say.  A low mean difference marks text that is like the target.
+Every token is judged by the counts of all others, or else a word seen once would
+be expected by the models that were counted on it.
+
+The models are a table as large as the documents make it.  Its most frequent
+bigrams are looked up in memory, and all others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stormlake.llm.text import PUNCTUATION, SPACES, Texts, text_blocks, with_id, word_hashes, words
-from stormlake.sources.staging import stage
+from stormlake.llm.text import PUNCTUATION, SPACES, Texts, mix64, text_blocks, with_id, word_hashes, words
+from stormlake.sources.staging import drop_staged, stage
 
-#: Words and bigrams that make up at least this share of all tokens have a place of their
-#: own; at most one over the share can, which bounds the models at any corpus size.
-WORD_SHARE = 1e-5
-BIGRAM_SHARE = 2e-6
+#: Bigrams that make up at least this share of all tokens are looked up in memory; at most
+#: one over the share can.  No other bigram has enough tokens to weigh on one join task.
+FREQUENT_SHARE = 2e-6
 #: Weight of the bigram estimate, and the pseudo-count of every word.
 BIGRAM_WEIGHT = 0.6
 PSEUDO_COUNT = 0.5
+#: Losses are added as whole billionths of a nat, so that sums do not depend on their order.
+UNITS = 1e9
 SEPARATORS = bytes(sorted({*SPACES, *PUNCTUATION}))
+#: Stands for the word before a text's first one.
+START = 0
+MODELS = ("target", "background")
+#: Per loss its model and how often the judged token is in the counts: ``own`` is the
+#: target's for documents that are in it.
+LOSSES = {"target": ("target", 0), "own": ("target", 1), "background": ("background", 1)}
 
 
-def _count(keys: np.ndarray, in_target: np.ndarray) -> pa.RecordBatch:
-    found, which = np.unique(keys, return_inverse=True)
-    return pa.RecordBatch.from_arrays([
-        pa.array(found.astype(np.int64)), pa.array(np.bincount(which, minlength=len(found)), pa.int64()),
-        pa.array(np.bincount(which, in_target, len(found)).astype(np.int64))], ["key", "background", "target"])
-
-
-def _hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per token a key of its bigram, the word before and the word; and each text's first token."""
     starts, ends, first_word = words(texts, SEPARATORS)
-    return word_hashes(texts, starts, ends).view(np.int64), first_word
-
-
-class Vocabulary:
-    """Word hashes in order; a word's place is its number, and ``len`` stands for all others."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes)
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        size = len(self.hashes)
-        if not size:
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), size - 1)
-        return np.where(self.hashes[at] == hashes, at, size)
+    word = word_hashes(texts, starts, ends)
+    before = np.empty_like(word)
+    before[1:] = word[:-1]
+    before[first_word[:-1][np.diff(first_word) > 0]] = START
+    key = mix64(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    return key.view(np.int64), before.view(np.int64), word.view(np.int64), first_word
 
-    def bigrams(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers, bigram codes and each text's first word; a text starts after its own mark."""
-        hashes, first_word = _hashes(texts)
-        number = self.numbers(hashes)
-        before = np.empty_like(number)
-        before[1:] = number[:-1]
-        before[first_word[:-1][np.diff(first_word) > 0]] = len(self.hashes) + 1
-        return number, before * (len(self.hashes) + 1) + number, first_word
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """Every bigram of ``(text, in_target)`` with its words and its tokens in both models."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_target = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(float)
+            for first, texts in text_blocks(batch.column(0), 4 << 20):
+                key, before, word, first_word = _bigrams(texts)
+                found, at, which = np.unique(key, return_index=True, return_inverse=True)
+                target = np.repeat(in_target[first:first + len(texts)], np.diff(first_word))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found), pa.array(before[at]), pa.array(word[at]),
+                    pa.array(np.bincount(which, target, len(found)).astype(np.int64)),
+                    pa.array(np.bincount(which, minlength=len(found)), pa.int64())], ["key", "before", "word", *MODELS])
 
-@dataclass
-class ModelPair:
-    """Per word the two losses without a known bigram, and per known bigram both losses."""
+    return docs.mapInArrow(run, "key long, before long, word long, target long, background long") \
+        .groupBy("key").agg(F.first("before").alias("before"), F.first("word").alias("word"),
+                            *(F.sum(name).alias(name) for name in MODELS))
 
-    vocabulary: Vocabulary
-    word_losses: np.ndarray
-    bigrams: np.ndarray
-    bigram_losses: np.ndarray
 
+def train(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Count both models over all rows of ``(text, in_target)``.
 
-def _counted(docs: DataFrame, keys) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            target = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False).astype(float)
-            for first, texts in text_blocks(batch.column(1), 4 << 20):
-                found, first_word = keys(texts)
-                yield _count(found, np.repeat(target[first:first + len(texts)], np.diff(first_word)))
-
-    return docs.mapInArrow(run, "key long, background long, target long") \
-        .groupBy("key").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-
-
-def train(docs: DataFrame) -> ModelPair:
-    """Count both models over all rows of ``(id, text, in_target)``."""
-    counts, _ = stage(docs.sparkSession, _counted(docs, _hashes), "word-counts")
-    total, target_total = counts.agg(F.coalesce(F.sum("background"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
-    common = counts.where(F.col("background") >= WORD_SHARE * total).orderBy("key").toPandas()
-    vocabulary = Vocabulary(common["key"].to_numpy(np.int64))
-    size = len(common)
-
-    pairs = _counted(docs, lambda texts: vocabulary.bigrams(texts)[1:]) \
-        .where(F.col("background") >= BIGRAM_SHARE * total).orderBy("key").toPandas()
-    codes = pairs["key"].to_numpy(np.int64)
-    word_losses, bigram_losses = np.empty((2, size + 1)), np.empty((2, len(codes)))
-    for k, (name, tokens) in enumerate((("target", target_total), ("background", total))):
-        seen = np.append(common[name].to_numpy(float), tokens - common[name].sum())
-        share = (seen + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (size + 1))
-        word_losses[k] = -np.log((1 - BIGRAM_WEIGHT) * share)
-        context = np.append(seen, np.inf)
-        starts = codes // (size + 1) == size + 1
-        context[-1] = max(1.0, pairs[name].to_numpy(float)[starts].sum())
-        ahead = pairs[name].to_numpy(float) / np.maximum(context[codes // (size + 1)], 1)
-        bigram_losses[k] = -np.log(BIGRAM_WEIGHT * ahead + (1 - BIGRAM_WEIGHT) * share[codes % (size + 1)])
-    return ModelPair(vocabulary, word_losses, codes, bigram_losses)
+    Returns ``(key, tokens, target, own, background)`` for every bigram, the last
+    three being its losses in units, and the number of all tokens.
+    """
+    spark = docs.sparkSession
+    bigrams, bigrams_path = stage(spark, _counted(docs), "bigram-counts")
+    sums = [F.sum(name).alias(name) for name in MODELS]
+    seen, words_path = stage(spark, bigrams.groupBy("word").agg(*sums), "word-counts")
+    totals = seen.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MODELS)).first()
+    contexts = seen.unionByName(bigrams.where(F.col("before") == START).groupBy(F.col("before").alias("word")).agg(*sums))
+
+    def loss(name: str) -> Column:
+        model, own = LOSSES[name]
+        here, word, before = (F.greatest(F.col(c) - own, F.lit(0)) for c in (model, f"word_{model}", f"before_{model}"))
+        share = (word + PSEUDO_COUNT) / F.lit(max(1.0, totals[model] - own + PSEUDO_COUNT * totals.words))
+        ahead = here / F.greatest(before, F.lit(1))
+        return F.round(-UNITS * F.ln(BIGRAM_WEIGHT * ahead + (1 - BIGRAM_WEIGHT) * share)).cast("long").alias(name)
+
+    joined = bigrams
+    for role, counts in (("word", seen), ("before", contexts)):
+        joined = joined.join(counts.select(F.col("word").alias(role), *(F.col(n).alias(f"{role}_{n}") for n in MODELS)), role)
+    models, _ = stage(spark, joined.select("key", F.col("background").alias("tokens"), *map(loss, LOSSES)), "bigram-losses")
+    for path in (bigrams_path, words_path):
+        drop_staged(spark, path)
+    return models, totals.background
 
 
 def score(docs: DataFrame, in_target: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -119,27 +108,36 @@ def score(docs: DataFrame, in_target: Column, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        in_target.cast("boolean").alias("in_target"))
-    models = docs.sparkSession.sparkContext.broadcast(train(rows))
+    spark = docs.sparkSession
+    models, total = train(rows.select("text", "in_target"))
+    frequent = models.where(F.col("tokens") >= FREQUENT_SHARE * total).orderBy("key").toPandas()
+    known = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), frequent[[*LOSSES]].to_numpy(np.int64).T))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = models.value
+        keys, key_losses = known.value
         for batch in batches:
-            for first, texts in text_blocks(batch.column(1)):
-                number, codes, first_word = pair.vocabulary.bigrams(texts)
-                losses = pair.word_losses[:, number]
-                if len(pair.bigrams):
-                    at = np.minimum(np.searchsorted(pair.bigrams, codes), len(pair.bigrams) - 1)
-                    known = pair.bigrams[at] == codes
-                    losses[:, known] = pair.bigram_losses[:, at[known]]
-                tokens = np.diff(first_word)
-                sums = np.concatenate([np.zeros((2, 1)), np.cumsum(losses, axis=1)], axis=1)
-                means = (sums[:, first_word[1:]] - sums[:, first_word[:-1]]) / np.maximum(tokens, 1)
-                empty = tokens == 0
+            for first, texts in text_blocks(batch.column(3)):
+                key, _, _, first_word = _bigrams(texts)
+                losses, rare = np.zeros((len(LOSSES), len(key)), np.int64), np.ones(len(key), bool)
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                    rare = keys[at] != key
+                    losses[:, ~rare] = key_losses[:, at[~rare]]
+                sums = np.concatenate([np.zeros((len(LOSSES), 1), np.int64), np.cumsum(losses, axis=1)], axis=1)
+                bounds = np.concatenate([[0], np.cumsum(rare)])[first_word]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, len(texts)), pa.array(tokens, pa.int64()),
-                    *(pa.array(x, pa.float64(), mask=empty) for x in (*means, means[0] - means[1]))],
-                    ["id", "n_tokens", "target_loss", "background_loss", "difference"])
-
-    return rows.select("id", "text").mapInArrow(
-        run, with_id(rows, "id", "n_tokens long, target_loss double, background_loss double, difference double")) \
-        .withColumnRenamed("id", id_col)
+                    *(batch.column(k).slice(first, len(texts)) for k in range(3)), pa.array(np.diff(first_word), pa.int64()),
+                    *(pa.array(x) for x in sums[:, first_word[1:]] - sums[:, first_word[:-1]]),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(key[rare]))],
+                    ["id", "row", "in_target", "n_tokens", *LOSSES, "rare"])
+
+    fields = "row long, in_target boolean, n_tokens long, target long, own long, background long, rare array<long>"
+    found, _ = stage(spark, rows.select("id", F.monotonically_increasing_id().alias("row"), "in_target", "text")
+                     .mapInArrow(run, with_id(rows, "id", fields)), "frequent-losses")
+    others = found.select("row", F.explode("rare").alias("key")).join(models.where(F.col("tokens") < FREQUENT_SHARE * total), "key") \
+        .groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in LOSSES))
+    mean = {name: (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))) / F.nullif("n_tokens", F.lit(0)) / UNITS for name in LOSSES}
+    return found.join(others, "row", "left") \
+        .select(F.col("id").alias(id_col), "n_tokens", F.when(F.col("in_target"), mean["own"]).otherwise(mean["target"]).alias("target_loss"),
+                mean["background"].alias("background_loss")) \
+        .withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -46,6 +46,15 @@ def test_every_trusted_document_counts_for_the_target(spark, scratch):
     assert scores.where("difference = 0").count() == 60_000
 
 
+def test_rare_words_keep_their_own_counts_in_a_large_corpus(spark):
+    rows = [(0, "ka to mi ren " * 100_000, False), (1, "zum glorp", True), (2, "zum glorp", False),
+            (3, "quix blat", False), (4, "quix blat", False)]
+    found = {r.doc_id: r for r in lm_score.score(spark.createDataFrame(rows, "doc_id long, text string, trusted boolean"),
+                                                 F.col("trusted")).collect()}
+    assert found[2].difference < 0 < found[4].difference
+    assert found[0].n_tokens == 400_000 and found[2].n_tokens == 2
+
+
 #: Invented contact data.
 CONTACTS = "Call +49 170 1234567, write to ann.lee@example.com, host 10.0.0.7 or pay 4111 1111 1111 1111."
 
