@@ -38,6 +38,11 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _TOKEN = re.compile(r"[^\s@0-9]*[@0-9]\S*")
+#: A part of a number written in groups, and what stands between two parts.
+_GROUP = re.compile(r"\+?[0-9][0-9()./-]*")
+_GAP = re.compile(r"\)?[ \u00a0]\(?")
+#: Digits of a number that can be recognized again, and of the longest one.
+LEAST_DIGITS, MOST_DIGITS = 7, 19
 
 Span = tuple[int, int, int]
 
@@ -91,20 +96,14 @@ class TokenGraph:
     def add(self, document: int, text: str, spans: list[Span]) -> None:
         """Add a document's tokens; each is linked to the next one and to the next like it."""
         latest: dict[str, int] = {}
-        covering = iter(sorted((b, a, kind) for a, b, kind in spans))
-        cover, before = next(covering, None), -1
-        for match in _TOKEN.finditer(text):
-            start, end = match.span()
-            token = match.group().rstrip(".,;:!?)]}>\"'")
-            core = token.lstrip("([{<\"'")
-            start, end = end - len(match.group()) + len(token) - len(core), end - len(match.group()) + len(token)
-            while cover and cover[0] <= start:
-                cover = next(covering, None)
+        before = -1
+        for start, end, matched in _candidates(text, spans):
+            core = text[start:end]
             node = len(self.document)
             self.document.append(document)
             self.span.append((start, end))
             self.features.append(_shape(core, text[max(0, start - 12):start]))
-            self.matched.append(cover[2] + 1 if cover and cover[1] < end else 0)
+            self.matched.append(matched)
             if before >= 0:
                 self.chain.append((before, node))
             before = node
@@ -114,12 +113,70 @@ class TokenGraph:
                 latest[key] = node
 
 
+def _candidates(text: str, spans: list[Span]) -> Iterator[Span]:
+    """Tokens with digits or an ``@`` as (start, end, kind of the covering match plus 1, else 0).
+
+    The tokens of one match are one candidate, and so are the groups of a number.
+    """
+    covering = iter(sorted((b, a, kind) for a, b, kind in spans))
+    cover, last = next(covering, None), None
+    numbers = [_NOT_DIGIT.sub("", text[a:b]) for a, b, kind in spans if KINDS[kind] in ("card", "phone")]
+    known = {n[k:] for n in numbers for k in range(len(n) - LEAST_DIGITS + 1)}
+    run: list[tuple[int, int]] = []
+    for match in _TOKEN.finditer(text):
+        token = match.group().rstrip(".,;:!?)]}>\"'")
+        end = match.start() + len(token)
+        start = end - len(token.lstrip("([{<\"'"))
+        while cover and cover[0] <= start:
+            cover = next(covering, None)
+        inside = cover if cover and cover[1] < end else None
+        if last and inside != last[1]:
+            yield last[0][0], last[0][1], last[1][2] + 1
+            last = None
+        joins = not inside and _GROUP.fullmatch(text, start, end)
+        if run and not (joins and _GAP.fullmatch(text, run[-1][1], start)):
+            yield from _numbers(text, run, known)
+            run = []
+        if inside:
+            last = (last[0][0] if last else start, end), inside
+        elif joins:
+            run.append((start, end))
+        else:
+            yield start, end, 0
+    if last:
+        yield last[0][0], last[0][1], last[1][2] + 1
+    yield from _numbers(text, run, known)
+
+
+def _numbers(text: str, run: list[tuple[int, int]], known: set[str]) -> Iterator[Span]:
+    """Neighbouring digit groups joined to numbers.
+
+    Groups that repeat the end of a known number are one, whatever stands beside
+    them; else the run is one number if it has as many digits as one can have.
+    """
+    groups = [_NOT_DIGIT.sub("", text[a:b]) for a, b in run]
+    parts, at, repeats = [], 0, False
+    while at < len(run):
+        digits, upto = "", at + 1
+        for k in range(at, len(run)):
+            digits += groups[k]
+            if len(digits) > MOST_DIGITS:
+                break
+            if digits in known or digits.lstrip("0") in known:
+                upto, repeats = k + 1, True
+        parts.append((run[at][0], run[upto - 1][1], 0))
+        at = upto
+    if run and not repeats and LEAST_DIGITS <= sum(map(len, groups)) <= MOST_DIGITS:
+        parts = [(run[0][0], run[-1][1], 0)]
+    yield from parts
+
+
 def _keys(token: str) -> set[str]:
     """What similar tokens have in common: the last digits, or an address's name."""
     if "@" in token:
         return {token.partition("@")[0].lower()}
     digits = _NOT_DIGIT.sub("", token)
-    return {digits[-7:], token} if len(digits) >= 7 else set()
+    return {digits[-LEAST_DIGITS:], token} if len(digits) >= LEAST_DIGITS else set()
 
 
 def _shape(token: str, before: str) -> list[float]:

@@ -71,6 +71,13 @@ def test_patterns_and_repeated_mentions(spark):
     assert not found[2].spans and not found[3].spans and not found[4].spans
 
 
+def test_numbers_in_groups_are_recognized_again():
+    model = pii.fit([CONTACTS, "Order 55512 has 3 items.", "In 2019 we sold 12.5 tons."])
+    mentions = ["0170 123 45 67", "01701234567", "(0170) 1234567"]
+    text = "Call +49 170 123 45 67. " + " ".join(f"Then 12 {m} rang." for m in mentions)
+    (matches, spans), = pii.all_spans([text], model)
+    assert [text[a:b].lstrip("(") for a, b, kind in spans if (a, b, kind) not in matches] == [m.lstrip("(") for m in mentions]
+
 def test_invalid_numbers_are_dropped():
     assert pii.pattern_spans("1.2.3.256, 4111 1111 1111 1112; +12 345, a@b @c.de") == []
 
