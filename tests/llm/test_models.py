@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from stormlake.llm import language, lm_score, pii, queries, url_filter
@@ -73,11 +74,22 @@ def test_patterns_and_repeated_mentions(spark):
 
 def test_numbers_in_groups_are_recognized_again():
     model = pii.fit([CONTACTS, "Order 55512 has 3 items.", "In 2019 we sold 12.5 tons."])
+    # Invented phone numbers.
     mentions = ["0170 123 45 67", "01701234567", "(0170) 1234567"]
     text = "Call +49 170 123 45 67. " + " ".join(f"Then 12 {m} rang." for m in mentions)
     (matches, spans), = pii.all_spans([text], model)
     assert [text[a:b].lstrip("(") for a, b, kind in spans if (a, b, kind) not in matches] == [m.lstrip("(") for m in mentions]
 
+
+def test_numbers_are_judged_in_documents_without_any_match():
+    labels = len(pii.KINDS) + 1
+    model = pii.SkipChainField(np.zeros((len(pii._shape("", "")), labels)), np.zeros((labels, labels)), np.zeros((labels, labels)))
+    model.nodes[7, 1 + pii.KINDS.index("phone")] = 9.0  # a number of 9 to 15 digits is a phone number
+    number = "Ring 017-555-7713"  # an invented number
+    (_, alone), (_, beside) = pii.all_spans([number, f"{number} at 10.0.0.7"], model)
+    assert alone == beside[:1] == [(5, 17, pii.KINDS.index("phone"))]
+
+
 def test_invalid_numbers_are_dropped():
     assert pii.pattern_spans("1.2.3.256, 4111 1111 1111 1112; +12 345, a@b @c.de") == []
 
