@@ -8,6 +8,8 @@ two always add up to the input.  Nothing else is checked at this stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +45,14 @@ def bronze_rows(raw: DataFrame) -> DataFrame:
     return scrubbed.filter(is_valid()).select(*BRONZE_SCHEMA.names)
 
 
-def quarantine_rows(raw: DataFrame, run_time: Column | None = None) -> DataFrame:
-    """Rejected lines with the reason and the run's time (one value per run)."""
+def quarantine_rows(raw: DataFrame, run_time: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Rejected lines with the reason, the run's time (one value per run) and any columns to ``keep``."""
     scrubbed = scrub_required(raw)
     stamp = run_time if run_time is not None else F.current_timestamp()
     return (scrubbed.filter(~is_valid())
             .select(*BRONZE_SCHEMA.names,
                     F.lit(ERROR_REASON).alias("error_reason"),
-                    stamp.alias("ingestion_timestamp")))
+                    stamp.alias("ingestion_timestamp"), *keep))
 
 
 def scrubbed_dates(weather_feed: DataFrame) -> DataFrame:

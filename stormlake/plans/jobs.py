@@ -11,6 +11,8 @@ session's shared checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.operators import clean as cleaning
@@ -21,12 +23,13 @@ from stormlake.operators.standardize import (
     cast_measures as _cast_measures, classify, rename_to_canonical as _rename,
     standardize, trim_and_lowercase as _trim_lower,
 )
-from stormlake.plans import deliveries, incremental, pipeline
-from stormlake.schemas import GOLD_SCHEMAS, QUARANTINE_SCHEMA, SILVER_SCHEMAS
+from stormlake.plans import deliveries, incremental, pipeline, publication, repairs
+from stormlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMAS, QUARANTINE_SCHEMA, SILVER_SCHEMAS
 from stormlake.session import new_work_dir
 from stormlake.sources.bronze import bronze_layer, read_bronze
 from stormlake.sources.feed import landed_rows, read_feed
 from stormlake.sources.staging import stage
+from stormlake.sources.store import add_part, finish_state, read_stored
 from stormlake.sources.tables import read_layer
 from stormlake.streaming import feed_stream
 
@@ -448,6 +451,49 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")
 
 
+# ---------------------------------------------------------------- publication and repairs
+
+def publish_gold_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold by name from stored bronze, then with the feed; per mart the rows added and removed."""
+    run = uuid.uuid4().hex[:12]
+    silver, gold = f"silver_{run}", f"gold_{run}"
+    publication.publish_silver(spark, stored_bronze(spark, data_dir), silver)
+    publication.publish_gold(spark, silver, gold)
+    return publication.refresh_published(spark, bronze(spark, data_dir), silver, gold)
+
+
+def withdraw_misread_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw files with a mismatched header from every layer; rows per table before and after."""
+    root = new_work_dir(spark, "layers")
+    repairs.store_bronze(spark, bronze(spark, data_dir), root)
+    repairs.build_layers(spark, root)
+    before = repairs.layer_counts(spark, root)
+    misread = file_header_check(spark, data_dir).where("header_status = 'mismatch'").select("file_path")
+    repairs.withdraw_files(spark, root, misread)
+    after = repairs.layer_counts(spark, root)
+    return spark.createDataFrame([(*key, before[key], after[key]) for key in before],
+                                 "layer string, table_name string, rows_before bigint, rows_after bigint")
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed, then move quarantined lines that can be repaired to bronze; the lines moved."""
+    root = new_work_dir(spark, "ingested")
+    feed, files = read_feed(spark, data_dir)
+    lines = landed_rows(feed, files, "file_id")
+    quarantined = add_part(ingesting.quarantine_rows(lines, keep=["file_id"]), root, "quarantine")
+    accepted = add_part(ingesting.bronze_rows(lines), root, "bronze", by_region=True)
+    finish_state(spark, root, {"quarantine": [quarantined], "bronze": [accepted]})
+    return repairs.reprocess_quarantine(spark, root, feed.where(ingesting.raw_is_valid()).select("file_id", "region"))
+
+
+def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo whole-file repeats of the stored bronze layer and store it in fewer files; its rows."""
+    root = new_work_dir(spark, "bronze")
+    repairs.store_bronze(spark, stored_bronze(spark, data_dir), root)
+    repairs.compact_bronze(spark, root)
+    return read_stored(spark, root, "bronze", BRONZE_SCHEMA)
+
+
 # ---------------------------------------------------------------- data quality
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

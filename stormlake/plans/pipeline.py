@@ -87,14 +87,19 @@ MART_INPUTS = ["fact_key", "date_time_key", "location_key", "region", "state", "
                "alert_type", "severity"]
 
 
-def read_star(spark: SparkSession, silver_root: str,
+def join_star(t: dict[str, DataFrame],
               broadcast_max_rows: int | None = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """The wide view over stored silver tables."""
-    t = read_layer(spark, silver_root, SILVER_SCHEMAS)
+    """The wide view over the five silver tables."""
     return star_join(t["fact_hourly_observation"], t["dim_location"], t["dim_date_time"],
                      t["dim_weather_condition"], t["dim_alert"], broadcast_max_rows)
 
 
+def read_star(spark: SparkSession, silver_root: str,
+              broadcast_max_rows: int | None = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """The wide view over stored silver tables."""
+    return join_star(read_layer(spark, silver_root, SILVER_SCHEMAS), broadcast_max_rows)
+
+
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
     """Replace the seven gold marts from stored silver.
 

@@ -23,8 +23,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return feed, files
 
 
-def landed_rows(weather_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """The 27 raw fields of every landed line plus ``source_file``.
+def landed_rows(weather_feed: DataFrame, feed_files: DataFrame, *keep: str) -> DataFrame:
+    """The 27 raw fields of every landed line plus ``source_file``, and any columns to ``keep``.
 
     ``feed_files`` has one row per delivered file, so the join never multiplies
     lines; Spark broadcasts it while its files are small and sort-merges
@@ -32,7 +32,7 @@ def landed_rows(weather_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """
     files = feed_files.select("file_id", F.col("file_path").alias("source_file"))
     return (weather_feed.join(files, "file_id", "left")
-            .select(*RAW_COLUMNS, "source_file"))
+            .select(*RAW_COLUMNS, "source_file", *keep))
 
 
 def read_landing_csv(spark: SparkSession, path: str, path_prefix: str | None = None,
