@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Hour texts that name a whole hour: 'HH:00' or 'HHMM UTC' with minutes 00.
-HOUR_SHAPE = r"^([01][0-9]|2[0-3])(:00|00 UTC)$"
+HOUR_SHAPE = r"^([01][0-9]|2[0-3])(:00|00 UTC)\z"
 
 
 def trim_spaces(c: Column) -> Column:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from stormlake.functions.dates import HOUR_SHAPE
 from stormlake.operators.clean import clean
 from stormlake.operators.ingest import bronze_rows, header_check, raw_is_valid
 from stormlake.operators.standardize import standardize
 from stormlake.schemas import RAW_COLUMNS
 
-#: Hour texts that name a full hour: ``07:00`` and ``0700 UTC``.
-FULL_HOUR = r"^([01][0-9]|2[0-3])(:00|00 UTC)$"
-
 
 def station_hour_gaps(readings: DataFrame) -> DataFrame:
     """Per station and month, the hours of the station's span and those without a reading.
@@ -23,7 +21,7 @@ def station_hour_gaps(readings: DataFrame) -> DataFrame:
     def hour_number(day):
         return F.datediff(day, F.lit("1970-01-01").cast("date")) * 24
 
-    hours = readings.where(F.col("hour").rlike(FULL_HOUR)).select(
+    hours = readings.where(F.col("hour").rlike(HOUR_SHAPE)).select(
         "station_code", F.trunc("date", "month").alias("month_start"),
         (hour_number(F.col("date")) + F.substring("hour", 1, 2).cast("int")).alias("at")).distinct()
     months = hours.groupBy("station_code", "month_start").agg(

@@ -12,12 +12,13 @@ session's shared checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.operators import clean as cleaning
 from stormlake.operators import ingest as ingesting
-from stormlake.operators import coverage, marts, profile, star
+from stormlake.operators import coverage, forecast, marts, profile, rainfall, star, stations
 from stormlake.operators.episodes import alert_episodes as _alert_episodes
 from stormlake.operators.standardize import (
     cast_measures as _cast_measures, classify, rename_to_canonical as _rename,
@@ -502,6 +503,44 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.late_arrivals(ingesting.scrub_required(feed).where(ingesting.is_valid()), files)
 
 
+def _staged_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Columns of the cleaned readings, stored once for jobs that read them several times."""
+    return stage(spark, cleaned(spark, data_dir).select(*columns), "readings")[0]
+
+
+STATION_COLUMNS = ["station_code", *stations.TEXTS, *stations.NUMBERS]
+
+
+def station_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One settled record per station, and the readings it could give back their place."""
+    return stations.station_master(_staged_readings(spark, data_dir, *STATION_COLUMNS))
+
+
+def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station-hour beside the median temperature of the stations within 300 km."""
+    readings = _staged_readings(spark, data_dir, *STATION_COLUMNS, "date", "hour", "temperature")
+    hours, _ = stage(spark, stations.hourly_temperatures(readings), "hours")
+    places, _ = stage(spark, stations.positions(stations.station_master(readings)), "places")
+    return stations.neighbour_temperatures(hours, places)
+
+
+def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rain expected once in 10, 50 and 100 years at every station."""
+    return rainfall.return_levels(rainfall.station_days(cleaned(spark, data_dir)))
+
+
+def daily_rain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rain on a one-degree grid, from the stations within 300 km of each point."""
+    readings = _staged_readings(spark, data_dir, *STATION_COLUMNS, "date", "hour", "rainfall_hourly")
+    places = stations.positions(stations.station_master(readings))
+    return rainfall.rain_grid(rainfall.station_days(readings), places)
+
+
+def alert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each station-hour from 2020 on is followed by an alert six hours later."""
+    return forecast.forecast_alerts(forecast.alert_cases(cleaned(spark, data_dir)), datetime(2020, 1, 1))
+
+
 def station_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and month, hours without a clean reading between its first and last one."""
     return coverage.station_hour_gaps(cleaned(spark, data_dir))

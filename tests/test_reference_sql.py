@@ -11,19 +11,21 @@ import pytest
 from stormlake.plans import jobs
 from stormlake.plans.restated_sql import restated_names, restated_sql
 
+#: Jobs whose unrounded figures pass through square roots or sines; nine digits must agree.
+FITTED = {"neighbour_temperature_check", "rain_return_levels", "daily_rain_grid"}
 TABLES = ["weather_feed", "feed_files", "bronze_readings"]
 
 
-def _norm(value):
+def _norm(value, digits=None):
     if isinstance(value, float):
-        return "NaN" if math.isnan(value) else repr(value)
+        return "NaN" if math.isnan(value) else f"{value:.{digits}g}" if digits else repr(value)
     if isinstance(value, decimal.Decimal):
         return repr(float(value))
     return repr(value)
 
 
-def _rows(rows):
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _rows(rows, digits=None):
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -43,4 +45,5 @@ def test_job_equals_sql(spark, folder, name):
     got = getattr(jobs, name)(spark, path)
     expected = con.sql(restated_sql(name))
     assert got.columns == expected.columns
-    assert _rows(got.collect()) == _rows(expected.fetchall())
+    digits = 9 if name in FITTED else None
+    assert _rows(got.collect(), digits) == _rows(expected.fetchall(), digits)
