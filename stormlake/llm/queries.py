@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlake.llm import chat, language, lm_score, mixing, pii, sharding
 from stormlake.llm.decontaminate import find_leaks
+from stormlake.llm.licenses import scan_licenses
 from stormlake.llm.near_duplicates import near_duplicates
+from stormlake.llm.token_alignment import align_tokens
 from stormlake.llm.vector_duplicates import vector_duplicates
+from stormlake.llm.whitening import whiten
 
 #: Up to so many trusted ids (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -91,3 +96,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = trusted.withColumn("trusted", F.lit(True))
     docs = _table(spark, data_dir, "documents").join(F.broadcast(trusted) if small else trusted, "doc_id", "left")
     return lm_score.score(docs, F.col("trusted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and labels of every document."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened scores on the 16 leading components."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and which pairs of them belong together."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
