@@ -30,6 +30,8 @@ from stormlake.sources.staging import stage
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are tokenized in blocks of about this many characters.
 BLOCK_CHARS = 1 << 20
+#: Stored tokens are read back in blocks of about this many.
+BLOCK_TOKENS = 1 << 18
 #: One possible start of a stretch per so many tokens.
 STRETCH = 64
 #: So many id pairs (about 50 bytes each) are broadcast with their counts; more are joined by a shuffle.
@@ -175,6 +177,17 @@ def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
                 first, size = i + 1, 0
 
 
+def _token_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of whole texts of about ``BLOCK_TOKENS`` tokens."""
+    bounds = batch.column("a").offsets.to_numpy()
+    first = 0
+    while first < batch.num_rows:
+        last = int(np.searchsorted(bounds, bounds[first] + BLOCK_TOKENS, side="right")) - 1
+        last = min(max(last, first + 1), batch.num_rows)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def _group_digests(vocabulary: Vocabulary, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray,
                    bounds: np.ndarray) -> list[str]:
     """Per text the digest of its written groups; ``bounds`` are offsets into all tokens of both sides."""
@@ -264,7 +277,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = _vocabulary(*files).sizes
-        for batch in batches:
+        for batch in (part for batch in batches for part in _token_blocks(batch)):
             a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("a", "b"))
             ends = _ends(sizes[0], a), _ends(sizes[1], b)
             at_a, at_b = linked_pairs(*ends)
