@@ -91,15 +91,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     votes = votes.withColumns({"pairs": of_template(pairs), "phrase": of_template(is_phrase)})
     exact = (F.col("template") < 0) | (F.col("pairs") <= EXACT_PAIRS)
-    whole = votes.where(exact & ((F.col("template") < 0) | (F.col("votes") == F.col("pairs"))))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
-    starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS, F.lit(True))
-    merged = votes.where(~exact & (F.col("votes") > 1)).withColumn("starts", starts.cast("int")) \
-        .withColumn("span", F.sum("starts").over(along)) \
+    apart = exact | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS, F.lit(True))
+    needed = F.when(F.col("template") < 0, 1).when(exact, F.col("pairs")).otherwise(FOUND_SHARE * F.col("pairs"))
+    spans = votes.where(F.col("votes") >= F.when(exact, needed).otherwise(2)) \
+        .withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along)) \
         .groupBy("row", "id", "n_words", "template", "pairs", "phrase", "span") \
-        .agg(F.min("diagonal").alias("diagonal"), F.sum("votes").alias("votes")).drop("span") \
-        .where(F.col("votes") >= FOUND_SHARE * F.col("pairs"))
-    spans = whole.unionByName(merged).withColumn("label", of_template(labels))
+        .agg(F.min("diagonal").alias("diagonal"), F.sum("votes").alias("votes")) \
+        .where(F.col("votes") >= needed).withColumn("label", of_template(labels))
 
     def joined(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
