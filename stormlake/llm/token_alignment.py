@@ -29,7 +29,7 @@ from stormlake.sources.staging import stage
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are tokenized in blocks of about this many characters.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 #: Stored tokens are read back in blocks of about this many.
 BLOCK_TOKENS = 1 << 18
 #: One possible start of a stretch per so many tokens.
@@ -37,7 +37,7 @@ STRETCH = 64
 #: So many id pairs (about 50 bytes each) are broadcast with their counts; more are joined by a shuffle.
 BROADCAST_PAIRS = 3_000_000
 #: A task adds up its pair counts whenever it holds so many.
-HELD_PAIRS = 4_000_000
+HELD_PAIRS = 1_000_000
 _COUNT_ROW = 100_000
 
 
