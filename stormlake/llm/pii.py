@@ -37,10 +37,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_TOKEN = re.compile(r"[^\s@0-9]*[@0-9]\S*")
+#: A word with a digit or an ``@``; only its start is tried, so an unbroken text costs linear time.
+_TOKEN = re.compile(r"(?<!\S)[^\s@0-9]*[@0-9]\S*")
 #: A part of a number written in groups, and what stands between two parts.
 _GROUP = re.compile(r"\+?[0-9][0-9()./-]*")
 _GAP = re.compile(r"\)?[ \u00a0]\(?")
+#: The longest address, and a letter after a digit, which no number has.
+LONGEST = 254
+_LETTER_AFTER_DIGIT = re.compile(r"[0-9][^A-Za-z]*[A-Za-z]")
 #: Digits of a number that can be recognized again, and of the longest one.
 LEAST_DIGITS, MOST_DIGITS = 7, 19
 
@@ -70,7 +74,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Valid matches as (start, end, kind number) in code points, by start and kind."""
     found = [(a, b, 0) for a, b in _emails(text)]
     found += [(*m.span(), 1) for m in _IP.finditer(text)
-              if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m.group().split("."))]
+              if all(len(value := part.lstrip("0")) < 4 and int(value or 0) <= 255 for part in m.group().split("."))]
     for match in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", match.group())
         if 12 <= len(digits) <= 19 and _passes_luhn(digits):
@@ -171,6 +175,13 @@ def _numbers(text: str, run: list[tuple[int, int]], known: set[str]) -> Iterator
     yield from parts
 
 
+def _can_be_personal(token: str) -> bool:
+    """Whether a token that no pattern matches can be an address or a number at all."""
+    if len(token) > LONGEST:
+        return False
+    return "@" in token or sum(map(str.isdigit, token)) <= MOST_DIGITS and not _LETTER_AFTER_DIGIT.search(token)
+
+
 def _keys(token: str) -> set[str]:
     """What similar tokens have in common: the last digits, or an address's name."""
     if "@" in token:
@@ -276,7 +287,7 @@ def all_spans(texts: list[str], model: SkipChainField) -> list[tuple[list[Span],
         chances = model.marginals(graph)[:, 1:]
         for node in np.flatnonzero((np.array(graph.matched) == 0) & (chances.max(axis=1) >= CONFIDENCE)):
             (start, end), (spans, more) = graph.span[node], found[graph.document[node]]
-            if not any(a < end and start < b for a, b, _ in spans):
+            if _can_be_personal(texts[graph.document[node]][start:end]) and not any(a < end and start < b for a, b, _ in spans):
                 more.append((start, end, int(chances[node].argmax())))
     return [(spans, sorted(more, key=lambda s: (s[0], s[2]))) for spans, more in found]
 
