@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stormlake.llm.components import connected_components
 from stormlake.llm.text import mix64, shingle_sets, text_blocks
@@ -28,6 +28,8 @@ BANDS, BAND_ROWS = 60, 6
 #: Coordinates of which one bit is kept, 64 to a word, and the most differing bits of a
 #: candidate pair: 4.5 standard deviations above what a pair at the threshold has.
 BIT_WORDS, MAX_DIFFERENT_BITS = 24, 250
+#: The bits of few shingles vary more than that, so sets up to this size are compared as they are.
+SMALL_SET = 128
 
 
 def _permute(positions: np.ndarray, first: int, second: int, spare: np.ndarray) -> None:
@@ -126,13 +128,17 @@ def _full_sets(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, shingles array<long>, bits array<long>, bands array<long>")
 
 
+def _similar(a: str, b: str, percent: int) -> Column:
+    """Whether the Jaccard similarity of two arrays of distinct shingles reaches the threshold."""
+    less, more, shared = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b)), F.size(F.array_intersect(a, b))
+    return (100 * less >= percent * more) & (100 * shared >= percent * (less + more - shared))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    shared = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b") \
-        .where(100 * F.least(F.size("of_a"), F.size("of_b")) >= percent * F.greatest(F.size("of_a"), F.size("of_b"))) \
-        .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)) \
+        .where(_similar("of_a", "of_b", percent)) \
         .select("a", "b")
 
 
@@ -150,7 +156,7 @@ def _pivots_apart(placed: DataFrame) -> DataFrame:
         .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def _members_apart(placed: DataFrame, sets: DataFrame) -> DataFrame:
+def _members_apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Members outside their pivot's component, with those of the bucket in another one.
 
     A pair leaves the join only from the first bucket that it shares, and only
@@ -160,11 +166,14 @@ def _members_apart(placed: DataFrame, sets: DataFrame) -> DataFrame:
     others = placed.join(outside.select("band").distinct(), "band", "left_semi") \
         .select("band", "doc_id", F.col("component").alias("of_y"), "main", "pivot")
     outside, others = (
-        side.join(sets.select("doc_id", F.col("bits").alias(f"bits_{name}"), F.col("bands").alias(f"bands_{name}")), "doc_id")
+        side.join(sets.select("doc_id", F.col("bits").alias(f"bits_{name}"), F.col("bands").alias(f"bands_{name}"),
+                              F.when(F.size("shingles") <= SMALL_SET, F.col("shingles")).alias(f"set_{name}")), "doc_id")
         .withColumnRenamed("doc_id", name) for side, name in ((outside, "x"), (others, "y")))
     different = sum(F.bit_count(F.col("bits_x")[k].bitwiseXOR(F.col("bits_y")[k])) for k in range(BIT_WORDS))
     return outside.join(others, "band").where("of_x != of_y and y != pivot and (of_y = main or x < y)") \
-        .where((different <= MAX_DIFFERENT_BITS) & (F.array_intersect("bands_x", "bands_y")[0] == F.col("band"))) \
+        .where(F.when(F.col("set_x").isNotNull() & F.col("set_y").isNotNull(), _similar("set_x", "set_y", percent))
+               .otherwise(different <= MAX_DIFFERENT_BITS)) \
+        .where(F.array_intersect("bands_x", "bands_y")[0] == F.col("band")) \
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -196,7 +205,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     sets, _ = stage(spark, _full_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id"), bands, rows), "shingles")
     nearest = buckets.groupBy(F.col("doc_id").alias("b")).agg(F.min("pivot").alias("a")).where("a < b")
     links, _ = stage(spark, _verified(nearest, sets, threshold_percent), "similar")
-    for candidates in (_pivots_apart, lambda placed: _members_apart(placed, sets)):
+    for candidates in (_pivots_apart, lambda placed: _members_apart(placed, sets, threshold_percent)):
         groups, _ = connected_components(spark, links)
         more, _ = stage(spark, _verified(candidates(_placed(buckets, groups)), sets, threshold_percent), "similar")
         links = links.unionByName(more)

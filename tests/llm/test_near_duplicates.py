@@ -82,3 +82,11 @@ def test_vectors_match_brute_force(spark, block):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
         i: (sum(i in pair for pair in linked), expected[i], expected[i] == i) for i, _ in rows + odd}
     assert vector_duplicates(spark, table.limit(0), block=block).count() == 0
+
+
+def test_short_texts_in_a_crowded_bucket_keep_every_link(spark):
+    """All share one phrase; those with one word more are exactly at the threshold to the phrase alone."""
+    phrase = " ".join(f"w8_{i}" for i in range(7))
+    rows = [(i, f"{phrase} a{i} b{i}") for i in range(1, 501)] + [(1000, phrase)] + [(2000 + i, f"{phrase} c{i}") for i in range(150)]
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 1000 if i >= 1000 else i for i, _ in rows}
