@@ -31,15 +31,15 @@ ITEMS_PER_SCAN = 20_000
 SEPARATORS = bytes(sorted({*SPACES, *PUNCTUATION}))
 
 
-def _shingles(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _shingles(column: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per block of texts its first row, the shingles in text order, and each text's first one."""
     for first, texts in text_blocks(column):
         texts = Texts(fold_case(texts.data), texts.bounds)
         starts, ends, first_word = words(texts, SEPARATORS)
         counts = np.diff(first_word)
-        hashes, bounds = shingle_hashes(word_hashes(texts, starts, ends), first_word, SHINGLE_WORDS)
-        whole = np.repeat(counts >= SHINGLE_WORDS, np.diff(bounds))
-        yield first, hashes[whole], np.concatenate([[0], np.cumsum(np.maximum(counts - SHINGLE_WORDS + 1, 0))])
+        hashes, bounds = shingle_hashes(word_hashes(texts, starts, ends), first_word, length)
+        whole = np.repeat(counts >= length, np.diff(bounds))
+        yield first, hashes[whole], np.concatenate([[0], np.cumsum(np.maximum(counts - length + 1, 0))])
 
 
 class ItemIndex:
@@ -52,6 +52,14 @@ class ItemIndex:
                 if b > a:
                     self.ids.append(ids[first + i])
                     self.sets.append(np.unique(hashes[a:b]))
+        # Items without a shingle are known by the hash of all their words, per number of words.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in range(1, SHINGLE_WORDS):
+            alone = [(int(hashes[a]), ids[first + i]) for first, hashes, bounds in _shingles(pa.array(texts, pa.string()), length)
+                     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b == a + 1]
+            if alone:
+                hashes, owners = zip(*sorted(alone))
+                self.short[length] = np.array(hashes, np.uint64), np.array(owners, np.int64)
         by_class = defaultdict(list)
         for i, shingles in enumerate(self.sets):
             by_class[len(shingles).bit_length()].append(i)
@@ -61,6 +69,15 @@ class ItemIndex:
             order = np.argsort(values, axis=0)
             self.classes.append((1 << bits, np.array(items)[order], np.take_along_axis(values, order, axis=0)))
 
+    def short_items(self, column: pa.Array) -> Iterator[tuple[int, int]]:
+        """Row and item id wherever a text holds the words of a short item in a row."""
+        for length, (known, owners) in self.short.items():
+            for first, hashes, bounds in _shingles(column, length):
+                low, high = (np.searchsorted(known, hashes, side=side) for side in ("left", "right"))
+                found = np.flatnonzero(high > low)
+                rows = first + np.searchsorted(bounds, found, side="right") - 1
+                yield from sorted({(int(r), int(i)) for r, at in zip(rows, found) for i in owners[low[at]:high[at]]})
+
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of text and item that share a coordinate in some window of the text."""
         found: set[tuple[int, int]] = set()
@@ -88,6 +105,11 @@ class ItemIndex:
 def _search(docs: DataFrame, index: ItemIndex, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            short = list(index.short_items(batch.column(1)))
+            if short:
+                rows, items = zip(*short)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()),
+                                                  pa.array(np.ones(len(rows)))], ["doc_id", "item_id", "containment"])
             for first, hashes, bounds in _shingles(batch.column(1)):
                 rows, items, shares = [], [], []
                 for text, item in sorted(index.candidates(hashes, bounds)):
@@ -112,8 +134,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Words are runs of letters and digits in any case (A-Z and the accented capitals
     of Latin-1), and an item
     counts as held if the document contains three quarters of its five-word
-    shingles.  Items of fewer than five words occur by chance and are not
-    searched for; null and empty texts match nothing.  A repeated document or
+    shingles.  An item of fewer than five words is held if all its words stand in a
+    row; null and empty texts match nothing.  A repeated document or
     item row gives repeated pairs.  An empty table on either side gives no rows.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

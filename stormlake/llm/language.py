@@ -217,12 +217,13 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
     """
     labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    order = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    # Distinct texts are counted: many copies of one text must not crowd out the others.
+    counts = {r.lang: r.texts for r in labelled.groupBy("lang").agg(F.approx_count_distinct(order, 0.02).alias("texts")).collect()}
     if not counts:
         return fit([], [])
-    # Half as many again as wanted pass this line, so that enough remain without repeats.
-    share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(1.5 * per_language / n)) for lang, n in counts.items()))
-    order = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    # Half as many again as wanted pass this line, so that enough remain by chance.
+    share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(1.5 * per_language / max(1, n))) for lang, n in counts.items()))
     rows = labelled.withColumn("order", order).where(F.col("order") < share * float(1 << 40)) \
         .dropDuplicates(["lang", "order"]).collect()
     chosen = {lang: sorted((r.order, r.text) for r in rows if r.lang == lang)[:per_language] for lang in counts}

@@ -109,3 +109,14 @@ def test_rules_come_before_the_classifier(spark):
     assert all((found[i].host, found[i].path, found[i].verdict) == ("", "", "allow") for i in (5, 6))
     assert url_filter.train(spark.createDataFrame([], "url string, blocked boolean")) is None
     assert url_filter.judge(docs, [], None).where("verdict = 'allow'").count() == len(urls)
+
+
+def test_copies_of_one_text_do_not_crowd_out_a_language(spark, prose):
+    texts = [(prose(1, 60, ("el", "la", "ción", "que")), "es")] * 5000 + [(prose(i, 60, ("th", "ing", "ow", "ess")), "en") for i in range(300)]
+    assert language.learn(spark.createDataFrame(texts, "text string, lang string")).languages == ["en", "es"]
+
+
+def test_odd_and_very_long_tokens_of_personal_data():
+    zeros = ".".join(["0" * 5000 + "1"] * 4)
+    assert pii.pattern_spans(zeros) == [(0, len(zeros), 1)]
+    assert pii.all_spans(["a" * 200_000, "\u6f22" * 200_000, "a" * 100_000 + "1"], pii.fit([CONTACTS])) == [([], [])] * 3

@@ -18,7 +18,7 @@ def test_leaks_are_found_in_long_texts_and_clean_texts_left_alone(spark, prose):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for items_per_scan in (20_000, 2):
         found = find_leaks(table, benchmark, items_per_scan=items_per_scan).collect()
-        assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(i, i, 1.0) for i in range(5)]
+        assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [*((i, i, 1.0) for i in range(5)), (14, 92, 1.0)]
     assert find_leaks(table.limit(0), benchmark).count() == find_leaks(table, benchmark.limit(0)).count() == 0
 
 
@@ -84,3 +84,10 @@ def test_shards_are_even_and_stable(spark):
     for bad in ([], ["a", "a"]):
         with pytest.raises(ValueError):
             lookup_table(bad)
+
+
+def test_short_items_are_found_as_whole_word_sequences(spark, prose):
+    items = spark.createDataFrame([(1, "Blue whale"), (2, "forty two"), (3, "whale"), (4, "one two three four"), (5, "")], "item_id long, text string")
+    texts = {10: prose(1, 500) + " a BLUE, whale. " + prose(2, 900), 11: "two forty", 12: "one two three five", 13: "x one two three four", 14: None, 15: "whales"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in find_leaks(docs, items).collect()) == [(10, 1, 1.0), (10, 3, 1.0), (13, 4, 1.0)]
