@@ -30,8 +30,6 @@ from stormlake.sources.staging import stage
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are tokenized in blocks of about this many characters.
 BLOCK_CHARS = 1 << 19
-#: Stored tokens are read back in blocks of about this many.
-BLOCK_TOKENS = 1 << 18
 #: One possible start of a stretch per so many tokens.
 STRETCH = 64
 #: So many id pairs (about 50 bytes each) are broadcast with their counts; more are joined by a shuffle.
@@ -161,11 +159,6 @@ def _added_up(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return keys[first], np.add.reduceat(counts, first)
 
 
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(parts), pa.int32()))
-
-
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
@@ -177,17 +170,6 @@ def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
                 first, size = i + 1, 0
 
 
-def _token_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of whole texts of about ``BLOCK_TOKENS`` tokens."""
-    bounds = batch.column("a").offsets.to_numpy()
-    first = 0
-    while first < batch.num_rows:
-        last = int(np.searchsorted(bounds, bounds[first] + BLOCK_TOKENS, side="right")) - 1
-        last = min(max(last, first + 1), batch.num_rows)
-        yield batch.slice(first, last - first)
-        first = last
-
-
 def _group_digests(vocabulary: Vocabulary, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray,
                    bounds: np.ndarray) -> list[str]:
     """Per text the digest of its written groups; ``bounds`` are offsets into all tokens of both sides."""
@@ -224,13 +206,14 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(*files)
         row, held, holding = TaskContext.get().partitionId() << 33, [], 0
-        names = ["id", "row", "n_groups", "groups_sha256", "a", "b", "pairs", "times"]
+        names = ["id", "row", "n_a", "n_b", "n_groups", "groups_sha256", "first", "second", "times", "pairs", "counts"]
+        ids_b, longs, ints = len(vocabulary.sizes[1]), pa.list_(pa.int64()), pa.list_(pa.int32())
 
         def counts() -> Iterator[pa.RecordBatch]:
             keys, times = _added_up(held)
             for s in range(0, len(keys), _COUNT_ROW):
-                part = [pa.array([values[s:s + _COUNT_ROW]], pa.list_(pa.int64())) for values in (keys, times)]
-                nulls = [pa.nulls(1, t) for t in (id_type, pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()))]
+                part = [pa.array([values[s:s + _COUNT_ROW]], longs) for values in (keys, times)]
+                nulls = [pa.nulls(1, t) for t in (id_type, *[pa.int64()] * 4, pa.string(), ints, ints, ints)]
                 yield pa.RecordBatch.from_arrays([*nulls, *part], names)
 
         for ids, texts in _text_blocks(batches):
@@ -243,8 +226,14 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col
             groups = np.diff(np.concatenate([[0], np.cumsum(cut_a)])[bound_a])
             digests = _group_digests(vocabulary, a, b, cut_a, cut_b, bound_a + bound_b)
             at_a, at_b = linked_pairs(*ends)
-            keys, times = np.unique(_pair_key(a[at_a], b[at_b]), return_counts=True)
-            held.append((keys, times))
+            # Pairs are kept once per text, with how often they are linked in it.
+            pair = (np.repeat(np.arange(len(texts)), np.diff(bound_a))[at_a] * len(vocabulary.sizes[0]) + a[at_a]) * ids_b + b[at_b]
+            pair, times = np.unique(pair, return_counts=True)
+            text, pair = np.divmod(pair, len(vocabulary.sizes[0]) * ids_b)
+            bounds = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
+            first, second = np.divmod(pair, ids_b)
+            held.append(_added_up([(_pair_key(first, second), times)]))
+            keys = held[-1][0]
             holding += len(keys)
             if holding > HELD_PAIRS:
                 held[:] = [_added_up(held)]
@@ -255,40 +244,34 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col
                     holding = 0
             n = len(texts)
             yield pa.RecordBatch.from_arrays([
-                ids, pa.array(np.arange(row, row + n)), pa.array(groups), pa.array(digests), *map(_lists, sides),
-                pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int64()))], names)
+                ids, pa.array(np.arange(row, row + n)), pa.array(np.diff(bound_a)), pa.array(np.diff(bound_b)), pa.array(groups),
+                pa.array(digests), *(pa.ListArray.from_arrays(bounds, pa.array(v, pa.int32())) for v in (first, second, times)),
+                pa.nulls(n, longs), pa.nulls(n, longs)], names)
             row += n
         if held:
             yield from counts()
 
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    fields = "row long, n_groups long, groups_sha256 string, a array<int>, b array<int>, pairs array<long>, times array<long>"
+    fields = "row long, n_a long, n_b long, n_groups long, groups_sha256 string, first array<int>, second array<int>, " \
+             "times array<int>, pairs array<long>, counts array<long>"
     tokens, _ = stage(spark, source.mapInArrow(tokenize, StructType(with_id(source, "id", fields).fields)), "tokens")
 
-    counted = tokens.where("pairs is not null").select(F.explode(F.arrays_zip("pairs", "times")).alias("c")) \
-        .groupBy(F.col("c.pairs").alias("pair")).agg(F.sum("c.times").alias("times"))
+    counted = tokens.where("pairs is not null").select(F.inline(F.arrays_zip("pairs", "counts"))) \
+        .groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("count"))
     counted, _ = stage(spark, counted, "pairs")
     second = F.expr("pair & 4294967295")
-    most = counted.groupBy(second.alias("second")).agg(F.max("times").alias("most"))  # one row per id of the vocabulary
+    most = counted.groupBy(second.alias("second")).agg(F.max("count").alias("most"))  # one row per id of the vocabulary
     rated = counted.withColumn("second", second).join(F.broadcast(most), "second") \
-        .select("pair", "times", (F.col("times") == F.col("most")).alias("best"))
+        .select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
     if counted.count() <= BROADCAST_PAIRS:
         rated = F.broadcast(rated)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = _vocabulary(*files).sizes
-        for batch in (part for batch in batches for part in _token_blocks(batch)):
-            a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("a", "b"))
-            ends = _ends(sizes[0], a), _ends(sizes[1], b)
-            at_a, at_b = linked_pairs(*ends)
-            row = np.repeat(batch.column("row").to_numpy(), np.diff(batch.column("a").offsets.to_numpy()))
-            yield pa.RecordBatch.from_arrays([pa.array(row[at_a]), pa.array(_pair_key(a[at_a], b[at_b]))], ["row", "pair"])
-
     texts = tokens.where("pairs is null")
-    links = texts.where("n_groups > 0").select("row", "a", "b").mapInArrow(link, "row long, pair long")
-    sums = links.join(rated, "pair").groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("times").alias("count_sum"))
-    n_a, n_b = F.size("a").cast("long"), F.size("b").cast("long")
-    return texts.select("id", "row", n_a.alias("n_a"), n_b.alias("n_b"), "n_groups", (n_a + n_b - F.col("n_groups")).alias("n_links"), "groups_sha256") \
+    links = texts.select("row", F.inline(F.arrays_zip("first", "second", "times"))) \
+        .select("row", "times", F.expr("shiftleft(bigint(first), 32) | second").alias("pair"))
+    sums = links.join(rated, "pair").groupBy("row").agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum"))
+    return texts.select("id", "row", "n_a", "n_b", "n_groups", (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"), "groups_sha256") \
         .join(sums, "row", "left").select(
             F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
             F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")

@@ -69,7 +69,6 @@ def plain(texts):
 @pytest.mark.parametrize("broadcast", [token_alignment.BROADCAST_PAIRS, 0])
 def test_rows_equal_a_plain_walk(spark, prose, monkeypatch, broadcast):
     monkeypatch.setattr(token_alignment, "BROADCAST_PAIRS", broadcast)
-    monkeypatch.setattr(token_alignment, "BLOCK_TOKENS", 100)
     texts = [prose(i, 5 + 40 * i) for i in range(8)] + [
         None, "", " ", "  two  spaces ", "<|endoftext|> </s> <s>", "naïve café 漢字 🎉\n\ttabs", "▁", "a\u0000b", "x" * 3000, "same", "same", "\r\n", "ﬁ ½"]
     docs = spark.createDataFrame([(i // 2, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, row string").repartition(3)
