@@ -36,23 +36,27 @@ def landed_rows(weather_feed: DataFrame, feed_files: DataFrame, *keep: str) -> D
 
 
 def read_landing_csv(spark: SparkSession, path: str, path_prefix: str | None = None,
-                     stream: bool = False, reader=None) -> DataFrame:
+                     stream: bool = False, reader=None, multi_line: bool = False) -> DataFrame:
     """Raw lines of the CSV files under ``path``, tagged with their file.
 
     Fields bind by position to the canonical header (each file's own header
     line is skipped), every value stays text, an empty field is NULL and a
-    short line is padded with NULLs.  Quoting follows RFC 4180, so a quoted
-    field may hold commas, doubled quotes and carriage returns.
+    short line is padded with NULLs.  A quoted field may hold commas, doubled
+    quotes and carriage returns.  Every line feed ends a record, so that Spark can
+    split large files; with ``multi_line`` quoted fields may hold line feeds and
+    lines may end in CR LF, but each file is then read by one task.
     ``source_file`` is the file's path, made relative by removing
     ``path_prefix`` when given.
     """
     if reader is None:
         reader = spark.readStream if stream else spark.read
+    if not multi_line:
+        reader = reader.option("lineSep", "\n")
     raw = (reader.schema(RAW_CSV_SCHEMA)
            .option("header", True)
            .option("enforceSchema", True)
            .option("mode", "PERMISSIVE")
-           .option("multiLine", True)
+           .option("multiLine", multi_line)
            .option("escape", '"')
            .option("recursiveFileLookup", True)
            .option("maxFileAge", "36500d")

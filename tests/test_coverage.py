@@ -48,3 +48,20 @@ def test_a_damaged_table_is_reported_and_the_stored_types_are_listed(spark):
     rows = layer_profile(spark, root, {"good": None, "bad": None, "gone": None}).collect()
     assert [(r.column_name, r.data_type) for r in rows if r.table_name == "good"] == [("k", "int"), ("v", "string")]
     assert all(r.error for r in rows if r.table_name != "good") and len(rows) == 4
+
+
+def test_large_files_are_split_unless_fields_hold_line_feeds(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/in")
+    row = ["1"] * len(RAW_COLUMNS)
+    with open(f"{scratch}/in/a.csv", "w", newline="") as out:
+        out.write(",".join(RAW_COLUMNS) + "\n")
+        out.writelines(",".join([str(i), '"2020-01-05\r"', *row[2:]]) + "\n" for i in range(2000))
+    lines = read_landing_csv(spark.newSession(), f"{scratch}/in")
+    lines.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    assert lines.rdd.getNumPartitions() > 2
+    assert lines.count() == 2000 and {r.data for r in lines.select("data").distinct().collect()} == {"2020-01-05\r"}
+    with open(f"{scratch}/in/a.csv", "w", newline="") as out:
+        out.write(",".join(RAW_COLUMNS) + "\n" + ",".join(["7", '"2020-\n01-05"', *row[2:]]) + "\n")
+    assert [r.data for r in read_landing_csv(spark, f"{scratch}/in", multi_line=True).collect()] == ["2020-\n01-05"]
+    assert read_landing_csv(spark, f"{scratch}/in").count() == 2
