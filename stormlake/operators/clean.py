@@ -3,12 +3,13 @@
 Exact repeats are removed first, then three row filters: required fields,
 non-negative measures and plausible ranges.  The filters are deterministic per
 row, so Catalyst moves them below the dedup and only surviving rows are
-shuffled.  Dropped rows are not quarantined.
+shuffled.  ``clean`` drops the other rows without a trace; ``dropped_readings``
+gives them back with the columns at fault.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.operators.standardize import sentinels_as_null
@@ -56,6 +57,20 @@ def clean(readings: DataFrame) -> DataFrame:
     return apply_row_rules(dedup_exact(readings))
 
 
+def faulty_columns() -> Column:
+    """Names of all columns that break a row rule, in alphabetical order."""
+    faults = {c: F.col(c).isNull() for c in REQUIRED_COLUMNS}
+    faults |= {c: F.col(c) < 0 for c in NON_NEGATIVE_COLUMNS}
+    faults |= {c: ~F.coalesce(F.col(c).between(low, high), F.lit(False)) for c, (low, high) in RANGES.items()}
+    return F.array_compact(F.array(*(F.when(faults[c], F.lit(c)) for c in sorted(faults))))
+
+
+def dropped_readings(readings: DataFrame) -> DataFrame:
+    """The distinct rows that ``clean`` drops, each with its ``faulty_columns``."""
+    return (dedup_exact(readings).withColumn("faulty_columns", faulty_columns())
+            .where(F.size("faulty_columns") > 0))
+
+
 def clean_sentinels_as_null(readings: DataFrame, sentinel: float = -9999.0) -> DataFrame:
     """Opt-in: read the failed-sensor code as NULL and relabel before cleaning."""
     return clean(sentinels_as_null(readings, sentinel))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.operators import clean as cleaning
 from stormlake.operators import ingest as ingesting
-from stormlake.operators import coverage, forecast, marts, profile, rainfall, star, stations
+from stormlake.operators import coverage, forecast, marts, profile, rainfall, star, stations, trend
 from stormlake.operators.episodes import alert_episodes as _alert_episodes
 from stormlake.operators.standardize import (
     cast_measures as _cast_measures, classify, rename_to_canonical as _rename,
@@ -251,6 +251,13 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir)
 
 
+def quarantine_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readings that cleaning drops to a quarantine table; its rows, with the columns at fault."""
+    stored = pipeline.quarantine_dropped(spark, standardized(spark, data_dir),
+                                         f"{new_work_dir(spark, 'dropped-readings')}/quarantine")
+    return stored.drop("quarantined_at")
+
+
 def clean_sentinels_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in cleaning that reads -9999 as missing before the rules."""
     return cleaning.clean_sentinels_as_null(standardized(spark, data_dir))
@@ -368,6 +375,11 @@ def monthly_climate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_climate_snapshot(wide(spark, data_dir))
 
 
+def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each state's monthly temperatures rise or fall over the years, and how surely."""
+    return trend.temperature_trend(monthly_climate_snapshot(spark, data_dir))
+
+
 def monthly_rainy_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in monthly climate counting rainy calendar dates."""
     return marts.monthly_rainy_dates(wide(spark, data_dir))

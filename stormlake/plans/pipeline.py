@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stormlake.operators.clean import clean
+from stormlake.operators.clean import clean, dropped_readings
 from stormlake.operators.ingest import is_valid, scrub_required
 from stormlake.operators.marts import gold_tables
 from stormlake.operators.profile import layer_profile, table_profile
@@ -57,6 +57,16 @@ def ingest(spark: SparkSession, raw: DataFrame, bronze_path: str,
         "input_rows BIGINT, valid_rows BIGINT, invalid_rows BIGINT")
 
 
+def quarantine_dropped(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
+    """Write the readings that cleaning drops, their faulty columns and the time of the run.
+
+    The table is replaced, as every run judges all readings anew; returns what it holds.
+    """
+    dropped = dropped_readings(readings).withColumn("quarantined_at", F.current_timestamp())
+    dropped.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return spark.read.schema(dropped.schema).parquet(path)
+
+
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), COUNTS_DDL)
 
