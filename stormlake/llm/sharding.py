@@ -41,7 +41,8 @@ def assign_shards(spark: SparkSession, docs: DataFrame, key: Column, shards: lis
     input, which bounds the broadcast.  No rows give no rows.
     """
     slots = spark.createDataFrame(
-        [(slot, shards[i]) for slot, i in enumerate(lookup_table(shards, size))], "_slot long, _shard string")
+        [(slot, shards[i]) for slot, i in enumerate(lookup_table(shards, size))], "slot long, name string")
     slot = F.pmod(F.xxhash64(key), F.lit(size))
-    return docs.drop(shard_col).withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left") \
-        .drop("_slot").withColumnRenamed("_shard", shard_col)
+    # The row travels as one value, so that none of its columns can clash with the table's.
+    return docs.drop(shard_col).select(F.struct("*").alias("row"), slot.alias("slot")).join(F.broadcast(slots), "slot", "left") \
+        .select("row.*", F.col("name").alias(shard_col))
