@@ -51,8 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sizes = docs.select("doc_id", "source", F.regexp_count("text", F.lit(mixing.WORD)).alias("size"))
     copies = mixing.mix(sizes.join(weights, "doc_id", "left"), F.col("size"), F.col("quality_weight")) \
         .groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of"))) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    # The row travels as one value, so that none of its columns can clash with these.
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")) \
+        .join(copies, F.col("id").eqNullSafe(F.col("of"))) \
+        .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
