@@ -17,6 +17,8 @@ from stormlake.sources.staging import stage
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No source is read more often than this.
 MAX_EPOCHS = 3
+#: The plan of up to so many sources (about 100 bytes each) is broadcast; a longer one is joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 #: Intervals of the keys of one source whose sizes are summed before documents are ranked.
 KEY_BINS = 65_536
 
@@ -84,14 +86,16 @@ def mix(docs: DataFrame, size: Column, quality: Column | None = None, id_col: st
     plan = targets.join(last.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left") \
         .select(F.col("source").alias("of"), "source_size", "target", "epochs", "room", "last_bin", "taken_before")
 
-    planned = keyed.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    plan, _ = stage(docs.sparkSession, plan, "source-plan")
+    small = plan.count() <= BROADCAST_SOURCES
+    planned = keyed.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     columns = ["doc_id", "source", "size", "source_size", "target"]
     at_end = F.col("bin") == F.col("last_bin")
     clear = planned.where(~F.coalesce(at_end, F.lit(False))).withColumn(
-        "copies", F.col("epochs") + F.coalesce((F.col("bin") < F.col("last_bin")).cast("int"), F.lit(0)))
+        "copies", F.col("epochs") + F.coalesce(((F.col("bin") < F.col("last_bin")) & (F.col("size") > 0)).cast("int"), F.lit(0)))
     # A document is taken if more than half of it fits.
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id"))
     ranked = planned.where(at_end).withColumn("end", F.col("taken_before") + so_far).withColumn(
-        "copies", F.col("epochs") + (F.col("end") - F.col("size") / 2 < F.col("room")).cast("int"))
+        "copies", F.col("epochs") + ((F.col("end") - F.col("size") / 2 < F.col("room")) & (F.col("size") > 0)).cast("int"))
     return clear.select(*columns, F.col("copies").cast("int").alias("copies")) \
         .unionByName(ranked.select(*columns, F.col("copies").cast("int").alias("copies")))
