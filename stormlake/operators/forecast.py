@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stormlake.functions.numeric import exact_mean
 from stormlake.operators.stations import station_hours
@@ -41,6 +40,24 @@ def _classifier() -> Pipeline:
     return Pipeline(stages=[hour, month, weather, by_hour, features, learner])
 
 
+def alert_probability(learned: LogisticRegressionModel) -> Column:
+    """The learned probability of an alert, computed from the columns of a case.
+
+    The weights come in the order of ``features``: 24 hours, the months but the
+    last, which weighs nothing, then three measures for each hour.
+    """
+    weights = [float(w) for w in learned.coefficients.toArray()]
+    hour, month = F.col("hour").cast("int"), F.col("month").cast("int")
+
+    def of(position: Column, values: list[float]) -> Column:
+        return F.get(F.array(*map(F.lit, values)), position)
+
+    score = F.lit(float(learned.intercept)) + of(hour, weights[:24]) + of(month, [*weights[24:35], 0.0])
+    for i, measure in enumerate(("temperature", "humidity", "alerting")):
+        score = score + of(hour, weights[35 + i::3]) * F.col(measure)
+    return 1 / (1 + F.exp(-score))
+
+
 def forecast_alerts(cases: DataFrame, start: datetime, hours: int = 6) -> DataFrame:
     """Probability of an alert for every case from ``start`` on, learned from cases that ended before.
 
@@ -62,5 +79,5 @@ def forecast_alerts(cases: DataFrame, start: datetime, hours: int = 6) -> DataFr
     weighted = weighted.fillna(0, ["alert", "temperature", "humidity", "alerting"])
     pipeline = _classifier()
     pipeline.getStages()[-1].setWeightCol("weight")
-    model = pipeline.fit(weighted)
-    return model.transform(judged).select("station_code", "reading_time", "alert", vector_to_array("chances")[1].alias("probability"))
+    learned = pipeline.fit(weighted).stages[-1]
+    return judged.select("station_code", "reading_time", "alert", alert_probability(learned).alias("probability"))

@@ -98,6 +98,15 @@ def test_forecasts_rank_alerts_and_never_look_ahead(spark):
     assert before == pytest.approx({r.reading_time: r.probability for r in changed if r.reading_time < later})
 
 
+def test_forecasts_equal_those_of_the_learned_model(spark):
+    cases = forecast.alert_cases(weather(spark, 60))
+    model = forecast._classifier().fit(cases)
+    expected = {r.reading_time: r.chances[1] for r in model.transform(cases).select("reading_time", "chances").collect()}
+    found = cases.select("reading_time", forecast.alert_probability(model.stages[-1]).alias("probability"))
+    assert "UDF" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.reading_time: r.probability for r in found.collect()} == pytest.approx(expected)
+
+
 def test_forecasts_without_anything_to_learn_from(spark):
     cases = forecast.alert_cases(weather(spark, 60))
     assert {r.probability for r in forecast.forecast_alerts(cases, datetime(2019, 1, 1)).collect()} == {0.5}
