@@ -41,6 +41,16 @@ def test_neighbours_equal_brute_force_across_the_date_line_and_the_poles(spark):
     assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in got.collect()} == expected and len(expected) > 200
 
 
+def test_neighbours_cost_one_shuffle_of_the_readings(spark):
+    readings = spark.createDataFrame([(f"S{i}", date(2020, 1, 1), "10:00", float(i)) for i in range(50)],
+                                     "station_code string, date date, hour string, temperature double")
+    places = spark.createDataFrame([(f"S{i}", -10.0, -50.0) for i in range(50)], "station_code string, latitude double, longitude double")
+    found = stations.neighbour_temperatures(stations.hourly_temperatures(readings), F.broadcast(places))
+    assert {(r.neighbours, r.temperature + r.neighbour_median >= 24.0) for r in found.collect()} == {(49, True)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("hashpartitioning(") == 1
+
+
 def test_master_record_settles_each_column_by_itself(spark):
     nan = float("nan")
     rows = [("A", "se", "sp", "x", 1.0, nan, None), ("A", "se", None, "", 2.0, -0.0, None), ("A", "ne", "rj", "y", 2.0, 0.0, None),
