@@ -21,9 +21,19 @@ NON_NEGATIVE_COLUMNS = ["rainfall_hourly", "pressure", "solar_radiation", "humid
 RANGES = {"temperature": (-20.0, 60.0), "humidity": (0.0, 100.0)}
 
 
+def _dealt(readings: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows dealt to tasks by those of ``columns`` that are no floating-point numbers.
+
+    Few readings repeat, so combining them before the shuffle saves little of it
+    and makes every reading task hold all its rows in memory.
+    """
+    keys = [f"`{c}`" for c, kind in readings.select(*[f"`{c}`" for c in columns]).dtypes if kind not in ("double", "float")]
+    return readings.repartition(*keys) if keys else readings
+
+
 def dedup_exact(readings: DataFrame) -> DataFrame:
     """One row per distinct row over every column (NULL equals NULL, NaN equals NaN)."""
-    return readings.dropDuplicates()
+    return _dealt(readings, readings.columns).dropDuplicates()
 
 
 def filter_required(readings: DataFrame) -> DataFrame:
@@ -80,10 +90,10 @@ def dedup_by_reading(readings: DataFrame) -> DataFrame:
     """Opt-in: one row per reading regardless of the file it came in.
 
     Rows equal in every column but ``source_file`` collapse to one, keeping the
-    least path; as an aggregation it combines map-side before the shuffle.
+    least path.
     """
     keys = [c for c in READING_COLUMNS if c != "source_file"]
-    return (readings.groupBy(*keys)
+    return (_dealt(readings, keys).groupBy(*keys)
             .agg(F.min("source_file").alias("source_file"))
             .select(*READING_COLUMNS))
 
