@@ -6,10 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stormlake.operators.clean import clean
+from stormlake.operators.clean import apply_row_rules
 from stormlake.operators.marts import gold_tables
 from stormlake.operators.standardize import standardize
-from stormlake.operators.star import silver_tables
+from stormlake.operators.star import FACT, ranged_silver_tables
 from stormlake.plans.pipeline import MART_INPUTS, join_star
 from stormlake.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
 from stormlake.session import new_work_dir
@@ -19,9 +19,9 @@ from stormlake.sources.staging import drop_staged, stage
 
 def publish_silver(spark: SparkSession, bronze: DataFrame, database: str) -> dict[str, int]:
     """Build the silver tables from bronze and publish them in ``database``; rows per table."""
-    cleaned, staged = stage(spark, clean(standardize(bronze)), "cleaned")
+    readings, staged = stage(spark, apply_row_rules(standardize(bronze)), "cleaned")
     try:
-        return publish(spark, silver_tables(cleaned), database, new_work_dir(spark, "silver"), SILVER_SCHEMAS)
+        return publish(spark, ranged_silver_tables(readings), database, new_work_dir(spark, "silver"), SILVER_SCHEMAS, {FACT})
     finally:
         drop_staged(spark, staged)
 

@@ -8,18 +8,20 @@ queries that began before the switch.
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from stormlake.sources.tables import write_layer
 
 
 def publish(spark: SparkSession, frames: dict[str, DataFrame], database: str, folder: str,
-            schemas: dict[str, T.StructType]) -> dict[str, int]:
+            schemas: dict[str, T.StructType], ranged: Container[str] = ()) -> dict[str, int]:
     """Write every table below ``folder``, which must be new, then switch the names; rows per table.
 
-    No name is switched before all tables are written.
+    No name is switched before all tables are written.  ``ranged`` is as in ``write_layer``.
     """
-    counts = write_layer(frames, folder, schemas)
+    counts = write_layer(frames, folder, schemas, ranged)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in frames:
         qualified, location = f"`{database}`.`{name}`", f"{folder}/{name}"

@@ -1,10 +1,10 @@
-"""How often cleaning moves the readings between tasks."""
+"""How often cleaning and the silver build move the readings between tasks."""
 
 from datetime import date
 
 from pyspark.sql import functions as F
 
-from stormlake.operators import clean
+from stormlake.operators import clean, star
 from stormlake.operators.standardize import classify
 from stormlake.schemas import READING_COLUMNS, NUMERIC_COLUMNS
 
@@ -30,3 +30,13 @@ def test_repeats_are_combined_only_after_the_shuffle(spark):
         assert len(found.collect()) == 400
         after, before = executed(found).split("Exchange hashpartitioning")
         assert "Aggregate" in after and "Aggregate" not in before
+
+
+def test_one_shuffle_removes_repeats_and_orders_the_facts(spark):
+    readings = made_readings(spark)
+    facts = star.ranged_facts(readings).sortWithinPartitions("date_time_key", "location_key")
+    found = facts.collect()
+    keys = [(r.date_time_key, r.location_key) for r in found]
+    assert keys == sorted(keys) and executed(facts).count("Exchange ") == 1
+    expected = star.fact_hourly_observation(clean.dedup_exact(readings))
+    assert sorted(found) == sorted(expected.collect()) and len(found) == 400
