@@ -10,7 +10,7 @@ from stormlake.operators.clean import apply_row_rules
 from stormlake.operators.marts import gold_tables
 from stormlake.operators.standardize import standardize
 from stormlake.operators.star import FACT, ranged_silver_tables
-from stormlake.plans.pipeline import MART_INPUTS, join_star
+from stormlake.plans.pipeline import join_star, mart_inputs
 from stormlake.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
 from stormlake.session import new_work_dir
 from stormlake.sources.published import changed_rows, publish, read_published
@@ -28,12 +28,8 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, database: str) -> dic
 
 def publish_gold(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
     """Build the marts from the tables named in database ``silver`` and publish them in ``gold``."""
-    star = join_star(read_published(spark, silver, SILVER_SCHEMAS)).select(*MART_INPUTS)
-    wide, staged = stage(spark, star, "wide")
-    try:
+    with mart_inputs(spark, join_star(read_published(spark, silver, SILVER_SCHEMAS))) as wide:
         return publish(spark, gold_tables(wide), gold, new_work_dir(spark, "gold"), GOLD_SCHEMAS)
-    finally:
-        drop_staged(spark, staged)
 
 
 def refresh_published(spark: SparkSession, bronze: DataFrame, silver: str, gold: str) -> DataFrame:

@@ -1,12 +1,15 @@
-"""How often cleaning and the silver build move the readings between tasks."""
+"""How often the readings move between tasks on their way to the layers."""
 
 from datetime import date
 
 from pyspark.sql import functions as F
 
-from stormlake.operators import clean, star
+from stormlake.operators import clean, forecast, marts, star
 from stormlake.operators.standardize import classify
+from stormlake.plans import incremental, pipeline
 from stormlake.schemas import READING_COLUMNS, NUMERIC_COLUMNS
+from stormlake.sources.staging import stage
+from stormlake.streaming.feed_stream import fingerprint
 
 
 def made_readings(spark, count=400):
@@ -40,3 +43,16 @@ def test_one_shuffle_removes_repeats_and_orders_the_facts(spark):
     assert keys == sorted(keys) and executed(facts).count("Exchange ") == 1
     expected = star.fact_hourly_observation(clean.dedup_exact(readings))
     assert sorted(found) == sorted(expected.collect()) and len(found) == 400
+
+
+def test_hourly_marts_are_put_in_order_once_for_all(spark):
+    view = star.wide_view(clean.dedup_exact(made_readings(spark)))
+    expected = {name: set(getattr(marts, name)(view).collect()) for name in marts.HOURLY_MARTS}
+    with pipeline.mart_inputs(spark, view) as wide:
+        for name, mart in marts.gold_tables(wide).items():
+            if name in expected:
+                stored = mart.orderBy("date_time_key")
+                rows = stored.collect()
+                assert "Exchange" not in executed(stored).split("InMemoryRelation")[0]
+                assert set(rows) == expected[name]
+                assert [r.date_time_key for r in rows] == sorted(r.date_time_key for r in rows)
