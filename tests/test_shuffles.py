@@ -56,3 +56,16 @@ def test_hourly_marts_are_put_in_order_once_for_all(spark):
                 assert "Exchange" not in executed(stored).split("InMemoryRelation")[0]
                 assert set(rows) == expected[name]
                 assert [r.date_time_key for r in rows] == sorted(r.date_time_key for r in rows)
+
+
+def test_a_merge_shuffles_no_whole_rows_to_find_the_new_ones(spark, scratch):
+    readings, _ = stage(spark, fingerprint(clean.dedup_exact(made_readings(spark)), READING_COLUMNS), "made")
+    known = readings.where("temperature < 100")
+    incremental._write_load(incremental._index_rows(known), f"{scratch}/{incremental.INDEX}", "0", by_year=True)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh, _ = incremental._unseen(spark, readings, scratch, "1")
+        assert sorted(r.temperature for r in fresh.collect()) == [float(i) for i in range(100, 400)]
+        assert "Exchange hashpartitioning" not in executed(fresh)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
