@@ -9,6 +9,8 @@ gives them back with the columns at fault.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ NON_NEGATIVE_COLUMNS = ["rainfall_hourly", "pressure", "solar_radiation", "humid
 RANGES = {"temperature": (-20.0, 60.0), "humidity": (0.0, 100.0)}
 
 
-def _dealt(readings: DataFrame, columns: list[str]) -> DataFrame:
+def _dealt(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows dealt to tasks by those of ``columns`` that are no floating-point numbers.
 
     Few readings repeat, so combining them before the shuffle saves little of it
@@ -31,9 +33,13 @@ def _dealt(readings: DataFrame, columns: list[str]) -> DataFrame:
     return readings.repartition(*keys) if keys else readings
 
 
-def dedup_exact(readings: DataFrame) -> DataFrame:
-    """One row per distinct row over every column (NULL equals NULL, NaN equals NaN)."""
-    return _dealt(readings, readings.columns).dropDuplicates()
+def dedup_exact(readings: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct row over every column (NULL equals NULL, NaN equals NaN).
+
+    With ``dealt_by`` the rows are dealt to tasks by these columns only, so a later
+    step that groups by them needs no shuffle of its own.
+    """
+    return _dealt(readings, dealt_by or readings.columns).dropDuplicates()
 
 
 def filter_required(readings: DataFrame) -> DataFrame:
@@ -62,9 +68,9 @@ def apply_row_rules(readings: DataFrame) -> DataFrame:
     return filter_ranges(filter_non_negative(filter_required(readings)))
 
 
-def clean(readings: DataFrame) -> DataFrame:
-    """Remove exact repeats, then apply the row rules."""
-    return apply_row_rules(dedup_exact(readings))
+def clean(readings: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """Remove exact repeats, then apply the row rules; ``dealt_by`` is as in ``dedup_exact``."""
+    return apply_row_rules(dedup_exact(readings, dealt_by))
 
 
 def faulty_columns() -> Column:

@@ -69,6 +69,11 @@ def wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.wide_view(cleaned(spark, data_dir))
 
 
+def wide_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows, dealt to tasks by date and hour for the hourly marts."""
+    return star.wide_view(cleaning.clean(standardized(spark, data_dir), star.CALENDAR_COLUMNS))
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,17 +357,17 @@ def silver_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather summary per region and state."""
-    return marts.weather_aggregate(wide(spark, data_dir))
+    return marts.weather_aggregate(wide_by_hour(spark, data_dir))
 
 
 def weather_aggregate_mode_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in hourly summary with the most frequent wind direction."""
-    return marts.weather_aggregate_mode_direction(wide(spark, data_dir))
+    return marts.weather_aggregate_mode_direction(wide_by_hour(spark, data_dir))
 
 
 def precipitation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rain per region and state with drought and flood scores."""
-    return marts.precipitation_analysis(wide(spark, data_dir))
+    return marts.precipitation_analysis(wide_by_hour(spark, data_dir))
 
 
 def extreme_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,12 +392,12 @@ def monthly_rainy_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rain and drought level tagged with month and year."""
-    return marts.weather_monthly(wide(spark, data_dir))
+    return marts.weather_monthly(wide_by_hour(spark, data_dir))
 
 
 def weather_monthly_true_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in monthly mean of hourly rain and drought level."""
-    return marts.weather_monthly_true_grain(wide(spark, data_dir))
+    return marts.weather_monthly_true_grain(wide_by_hour(spark, data_dir))
 
 
 def regional_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,17 @@ def test_one_shuffle_removes_repeats_and_orders_the_facts(spark):
     assert sorted(found) == sorted(expected.collect()) and len(found) == 400
 
 
+def test_one_shuffle_serves_cleaning_and_the_hourly_summary(spark):
+    readings = made_readings(spark).where("temperature < 60")
+    dealt = star.wide_view(clean.clean(readings, star.CALENDAR_COLUMNS))
+    anyhow = star.wide_view(clean.clean(readings))
+    for build in (marts.weather_aggregate, marts.weather_aggregate_mode_direction):
+        found = build(dealt)
+        rows = found.collect()
+        assert executed(found).count("Exchange ") == 1
+        assert len(rows) == 60 and set(rows) == set(build(anyhow).collect())
+
+
 def test_hourly_marts_are_put_in_order_once_for_all(spark):
     view = star.wide_view(clean.dedup_exact(made_readings(spark)))
     expected = {name: set(getattr(marts, name)(view).collect()) for name in marts.HOURLY_MARTS}
