@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stormlake.functions.numeric import exact_mean
 from stormlake.operators.stations import station_hours
@@ -23,9 +23,12 @@ def alert_cases(readings: DataFrame, hours: int = 6) -> DataFrame:
     known = station_hours(
         readings, exact_mean(F.col("temperature")).alias("temperature"), exact_mean(F.col("humidity")).alias("humidity"),
         F.max((F.col("alert_type") != "normal").cast("int")).alias("alerting"))
-    lead = F.expr(f"interval {hours} hours")
-    later = known.select("station_code", (F.col("reading_time") - lead).alias("reading_time"), F.col("alerting").alias("alert"))
-    return known.join(later, ["station_code", "reading_time"]).select(
+    # A station has one row an hour, so the frame holds that later hour or nothing.
+    hour_number = F.date_diff(F.to_date("reading_time"), F.lit(date(1970, 1, 1))) * 24 + F.hour("reading_time")
+    later = Window.partitionBy("station_code").orderBy(hour_number).rangeBetween(hours, hours)
+    followed = known.where("station_code is not null").withColumns(
+        {"followed": F.count(F.lit(1)).over(later) > 0, "alert": F.max("alerting").over(later)}).where("followed")
+    return followed.select(
         "station_code", "reading_time", "alert", "temperature", "humidity", F.col("alerting").cast("double").alias("alerting"),
         F.hour("reading_time").cast("double").alias("hour"), (F.month("reading_time") - 1).cast("double").alias("month"))
 

@@ -69,6 +69,11 @@ def test_hourly_marts_are_put_in_order_once_for_all(spark):
                 assert [r.date_time_key for r in rows] == sorted(r.date_time_key for r in rows)
 
 
+def test_forecast_cases_read_the_readings_once(spark):
+    cases = forecast.alert_cases(made_readings(spark), hours=1)
+    assert len(cases.collect()) == 0 and "Join" not in executed(cases)
+
+
 def test_a_merge_shuffles_no_whole_rows_to_find_the_new_ones(spark, scratch):
     readings, _ = stage(spark, fingerprint(clean.dedup_exact(made_readings(spark)), READING_COLUMNS), "made")
     known = readings.where("temperature < 100")

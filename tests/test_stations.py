@@ -6,6 +6,7 @@ import statistics
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from stormlake.operators import forecast, rainfall, stations
@@ -108,9 +109,11 @@ def test_forecasts_rank_alerts_and_never_look_ahead(spark):
     assert before == pytest.approx({r.reading_time: r.probability for r in changed if r.reading_time < later})
 
 
-def test_forecasts_equal_those_of_the_learned_model(spark):
+def test_forecasts_equal_those_of_the_learned_model(spark, scratch):
     cases = forecast.alert_cases(weather(spark, 60))
-    model = forecast._classifier().fit(cases)
+    # A fresh model refers to its session, which cannot be sent to tasks once it has observed a query.
+    forecast._classifier().fit(cases).save(f"{scratch}/model")
+    model = PipelineModel.load(f"{scratch}/model")
     expected = {r.reading_time: r.chances[1] for r in model.transform(cases).select("reading_time", "chances").collect()}
     found = cases.select("reading_time", forecast.alert_probability(model.stages[-1]).alias("probability"))
     assert "UDF" not in found._jdf.queryExecution().executedPlan().toString()
