@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from stormlake.functions.keys import key_text, surrogate_key
 from stormlake.functions.labels import season
+from stormlake.operators.clean import tasks_for
 from stormlake.operators.standardize import classify
 from stormlake.schemas import LABEL_COLUMNS, SILVER_SCHEMAS
 
@@ -122,10 +123,13 @@ def ranged_facts(readings: DataFrame) -> DataFrame:
     Sorted within its tasks, the result is in order as a whole.  Repeated readings
     have one calendar key and so meet in one task: a single shuffle serves the
     removal of repeats and the order, and it carries the readings' own columns,
-    from which the long key texts are computed afterwards.
+    from which the long key texts are computed afterwards.  The readings should be
+    stored ones, as they are counted to find the number of tasks.
     """
     start = F.conv(F.substring(date_time_key(), 1, 7), 16, 10).cast("int")
-    dealt = readings.drop(*LABEL_COLUMNS).withColumn("_start", start).repartitionByRange("_start")
+    tasks = tasks_for(readings)
+    dealt = readings.drop(*LABEL_COLUMNS).withColumn("_start", start) \
+        .repartitionByRange(*([tasks] if tasks else []), "_start")
     return fact_hourly_observation(classify(dealt.distinct()))
 
 

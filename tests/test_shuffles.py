@@ -45,6 +45,16 @@ def test_one_shuffle_removes_repeats_and_orders_the_facts(spark):
     assert sorted(found) == sorted(expected.collect()) and len(found) == 400
 
 
+def test_more_readings_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 50)
+    readings = made_readings(spark)
+    tasks = clean.tasks_for(readings)
+    assert tasks == 16  # the session itself would deal them to 8 at most
+    for dedup in (clean.dedup_exact, clean.dedup_by_reading):
+        assert dedup(readings, tasks=tasks).rdd.getNumPartitions() == tasks
+    assert star.ranged_facts(readings).rdd.getNumPartitions() > 8
+
+
 def test_one_shuffle_serves_cleaning_and_the_hourly_summary(spark):
     readings = made_readings(spark).where("temperature < 60")
     dealt = star.wide_view(clean.clean(readings, star.CALENDAR_COLUMNS))
