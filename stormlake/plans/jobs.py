@@ -59,9 +59,14 @@ def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(bronze(spark, data_dir))
 
 
+def _tasks(spark: SparkSession, data_dir: str) -> int | None:
+    """How many tasks share the rows of the bronze layer, so that each can hold its own in memory."""
+    return cleaning.tasks_for(stored_bronze(spark, data_dir), read_feed(spark, data_dir)[0])
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized readings without exact repeats and rows that break the rules."""
-    return cleaning.clean(standardized(spark, data_dir))
+    return cleaning.clean(standardized(spark, data_dir), tasks=_tasks(spark, data_dir))
 
 
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows, dealt to tasks by date and hour for the hourly marts."""
-    return star.wide_view(cleaning.clean(standardized(spark, data_dir), star.CALENDAR_COLUMNS))
+    return star.wide_view(cleaning.clean(standardized(spark, data_dir), star.CALENDAR_COLUMNS, _tasks(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- ingest
@@ -233,7 +238,7 @@ def standardize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized readings with exact repeats removed."""
-    return cleaning.dedup_exact(standardized(spark, data_dir))
+    return cleaning.dedup_exact(standardized(spark, data_dir), tasks=_tasks(spark, data_dir))
 
 
 def filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,18 +264,18 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings that cleaning drops to a quarantine table; its rows, with the columns at fault."""
     stored = pipeline.quarantine_dropped(spark, standardized(spark, data_dir),
-                                         f"{new_work_dir(spark, 'dropped-readings')}/quarantine")
+                                         f"{new_work_dir(spark, 'dropped-readings')}/quarantine", _tasks(spark, data_dir))
     return stored.drop("quarantined_at")
 
 
 def clean_sentinels_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in cleaning that reads -9999 as missing before the rules."""
-    return cleaning.clean_sentinels_as_null(standardized(spark, data_dir))
+    return cleaning.clean_sentinels_as_null(standardized(spark, data_dir), tasks=_tasks(spark, data_dir))
 
 
 def dedup_by_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in cleaning that keeps one row per reading across files."""
-    return cleaning.clean_by_reading(standardized(spark, data_dir))
+    return cleaning.clean_by_reading(standardized(spark, data_dir), _tasks(spark, data_dir))
 
 
 def cross_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,12 +60,12 @@ def ingest(spark: SparkSession, raw: DataFrame, bronze_path: str,
         "input_rows BIGINT, valid_rows BIGINT, invalid_rows BIGINT")
 
 
-def quarantine_dropped(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
+def quarantine_dropped(spark: SparkSession, readings: DataFrame, path: str, tasks: int | None = None) -> DataFrame:
     """Write the readings that cleaning drops, their faulty columns and the time of the run.
 
     The table is replaced, as every run judges all readings anew; returns what it holds.
     """
-    dropped = dropped_readings(readings).withColumn("quarantined_at", F.current_timestamp())
+    dropped = dropped_readings(readings, tasks).withColumn("quarantined_at", F.current_timestamp())
     dropped.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.schema(dropped.schema).parquet(path)
 

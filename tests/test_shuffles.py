@@ -2,11 +2,12 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormlake.operators import clean, forecast, marts, star
 from stormlake.operators.standardize import classify
-from stormlake.plans import incremental, pipeline
+from stormlake.plans import incremental, jobs, pipeline
 from stormlake.schemas import READING_COLUMNS, NUMERIC_COLUMNS
 from stormlake.sources.staging import stage
 from stormlake.streaming.feed_stream import fingerprint
@@ -55,6 +56,14 @@ def test_more_readings_make_more_tasks_not_larger_ones(spark, monkeypatch):
     assert star.ranged_facts(readings).rdd.getNumPartitions() > 8
 
 
+@pytest.mark.parametrize("name", ["clean_sentinels_as_null", "fact_hourly_observation", "weather_aggregate"])
+def test_jobs_deal_the_readings_by_their_number(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 200)
+    folder = f"{data_root}/sf0.001"
+    tasks = clean.tasks_for(jobs.stored_bronze(spark, folder), jobs.feed_lines(spark, folder))
+    assert tasks > 8 and getattr(jobs, name)(spark, folder).rdd.getNumPartitions() == tasks
+
+
 def test_one_shuffle_serves_cleaning_and_the_hourly_summary(spark):
     readings = made_readings(spark).where("temperature < 60")
     dealt = star.wide_view(clean.clean(readings, star.CALENDAR_COLUMNS))
